@@ -24,12 +24,13 @@ def change_columns(entity: Entity) -> list[str]:
     return ["op", *entity.field_names, *POSITION]
 
 
-def flatten(valid_records: DataFrame, entity: Entity) -> DataFrame:
-    """Valid classified records to flat typed changes."""
+def flatten(valid_records: DataFrame, entity: Entity, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid classified records to flat typed changes; ``keep`` names extra columns carried along."""
     return valid_records.select(
         "op",
         *[F.col(f.name).cast(f.stored_type).alias(f.name) for f in entity.fields],
         *POSITION,
+        *keep,
     )
 
 
