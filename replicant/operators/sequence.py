@@ -51,8 +51,8 @@ def with_neighbours(df: DataFrame, key: str, columns: list[str], previous: bool
                     distinct_positions: bool = True) -> DataFrame:
     """Add ``prev_<c>`` / ``next_<c>`` for each column, plus ``has_prev`` / ``has_next``.
 
-    ``df`` must hold ``offset`` and ``partition``.  Exact copies (same key and
-    position) count once.  ``offset`` and ``partition`` are always among the
+    ``df`` must hold ``offset`` and ``partition`` and a non-NULL key.  Exact
+    copies (same key and position) count once.  ``offset`` and ``partition`` are always among the
     carried columns.
     """
     carried = list(dict.fromkeys(["offset", "partition", *columns]))

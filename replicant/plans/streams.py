@@ -24,7 +24,7 @@ from replicant.presets import ENTITIES, INVENTORY, PRODUCTS, WAREHOUSES
 from replicant.sinks import dead_letters as dl_sink
 from replicant.sinks import parquet_replica
 from replicant.sources.envelope import decode_envelope
-from replicant.sources.logs import land_log
+from replicant.sources.logs import land_log, read_log_stream
 from replicant.streaming import monitor
 from replicant.streaming import replicate as rep
 
@@ -172,14 +172,20 @@ def parquet_replica_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return parquet_replica.read_latest(spark, root, INVENTORY)
 
 
-def _views(spark: SparkSession, data_dir: str, build, keys: list[str], label: str) -> DataFrame:
+def _views(spark: SparkSession, data_dir: str, build, keys: list[str], label: str, files: int = LANDING_FILES) -> DataFrame:
+    """Run a monitor view over the three logs replayed through one source.
+
+    One landing folder holds all three topics in arrival-time slices, so
+    every micro-batch advances the three feeds together and the event-time
+    watermark never runs ahead of a slower feed.
+    """
     root = scratch_dir(spark, label)
-    streams = []
-    for e in ENTITIES.values():
-        source = _land(spark, data_dir, e, root)
-        c = rep.classified_stream(spark, e, source, max_files_per_trigger=1)
-        streams.append(c.select("topic", "partition", "offset", "timestamp", "op", "error_type"))
-    view = build(monitor.union_all(streams))
+    source = f"{root}/landing/all"
+    land_log(reduce(DataFrame.unionByName, [tables.log(spark, data_dir, e) for e in ENTITIES.values()]), source, files)
+    stream = read_log_stream(spark, source, max_files_per_trigger=1)
+    per_topic = [rep.classified_stream(spark, e, stream.filter(F.col("topic") == e.topic)).select(
+        "topic", "partition", "offset", "timestamp", "op", "error_type") for e in ENTITIES.values()]
+    view = build(monitor.union_all(per_topic))
     rep.await_all(spark, [monitor.start_view(view, f"{root}/view", f"{root}/checkpoints/view", label.replace("-", "_"))])
     return monitor.read_view(spark, f"{root}/view", keys)
 

@@ -69,13 +69,25 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def land_log(log: DataFrame, path: str, files: int) -> None:
-    """Write a log as ``files`` Parquet files cut by arrival time.
-
-    Replays a stored log through the streaming path: a file stream reading
-    ``path`` with ``maxFilesPerTrigger`` then sees the records in roughly the
-    order a consumer received them, several micro-batches deep.  Exact copies
-    share their arrival time and so land in the same file.
+    """Write a log as ``files`` Parquet files, one per equal slice of arrival time.
+
+    Replays a stored log through the streaming path: the slices are written
+    one after another, so a file stream reading ``path`` with
+    ``maxFilesPerTrigger=1`` takes them in arrival order, one micro-batch per
+    slice, as a consumer tailing the log would have.  Exact copies share
+    their arrival time and so land in the same slice.  Slice bounds come
+    from one aggregate over the timestamps.
     """
-    (log.repartitionByRange(files, "timestamp", "partition", "offset")
-        .sortWithinPartitions("timestamp", "partition", "offset")
-        .write.mode("overwrite").parquet(path))
+    bounds = log.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+    if bounds["lo"] is None:
+        log.limit(0).write.mode("overwrite").parquet(path)
+        return
+    lo, hi = bounds["lo"], bounds["hi"]
+    step = (hi - lo) / files
+    for i in range(files):
+        start = lo + step * i
+        cond = F.col("timestamp") >= F.lit(start)
+        if i < files - 1:
+            cond = cond & (F.col("timestamp") < F.lit(lo + step * (i + 1)))
+        (log.filter(cond).coalesce(1).sortWithinPartitions("timestamp", "partition", "offset")
+            .write.mode("overwrite" if i == 0 else "append").parquet(path))
