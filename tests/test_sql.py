@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
-from replicant.plans import audits, merges, pipeline, records, reports, sql, tables
+from replicant.plans import audits, history, merges, pipeline, records, reports, sql, streams, tables
 from replicant.presets import INVENTORY, PRODUCTS, WAREHOUSES
 
 TABLES = ["product_log", "warehouse_log", "inventory_log", "product_dump", "warehouse_dump", "inventory_dump"]
@@ -32,6 +32,27 @@ CASES = [
     (merges.constraint_audit, sql.CONSTRAINT_AUDIT),
     (audits.partition_offset_summary, sql.PARTITION_OFFSET_SUMMARY),
     (audits.dedupe_redelivered, sql.DEDUPE_REDELIVERED),
+    (records.resolve_inventory_keys, sql.RESOLVE_KEYS),
+    (records.inventory_actions, sql.SPLIT_ACTIONS),
+    (records.inventory_dead_letters, sql.DEAD_LETTER_RECORDS),
+    (records.timestamp_texts, sql.TIMESTAMP_TEXTS),
+    (merges.apply_product_upserts, sql.APPLY_PRODUCT_UPSERTS),
+    (merges.product_snapshot_events, sql.SNAPSHOT_BOOTSTRAP),
+    (merges.replica_changes_since_dump, sql.REPLICA_CHANGES_SINCE_DUMP),
+    (merges.cascade_inventory_deletes, sql.CASCADE_DELETES),
+    (merges.orphan_inventory_rows, sql.ORPHAN_ROWS),
+    (reports.enriched_inventory, sql.ENRICHED_INVENTORY),
+    (reports.inventory_valuation, sql.INVENTORY_VALUATION),
+    (reports.inactive_stock, sql.INACTIVE_STOCK),
+    (history.point_in_time_inventory, sql.POINT_IN_TIME_INVENTORY),
+    (history.top_changed_keys, sql.TOP_CHANGED_KEYS),
+    (history.inventory_change_history, sql.INVENTORY_CHANGE_HISTORY),
+    (history.lost_change_check, sql.LOST_CHANGE_CHECK),
+    (history.quantity_movements, sql.QUANTITY_MOVEMENTS),
+    (history.revived_keys, sql.REVIVED_KEYS),
+    (history.stale_overwrites, sql.STALE_OVERWRITES),
+    (history.price_changes, sql.PRICE_CHANGES),
+    (streams.batch_backfill, sql.ENTITY_SUMMARY),
     (lambda s, d: pipeline.replica(s, d, INVENTORY), sql.INVENTORY_REPLICA),
     (lambda s, d: pipeline.replica(s, d, PRODUCTS), sql.PRODUCT_REPLICA),
     (lambda s, d: pipeline.replica(s, d, WAREHOUSES), sql.WAREHOUSE_REPLICA),
