@@ -23,6 +23,12 @@ TIMESTAMP_TEXT = (
 )
 
 
+# The same form with time and zone both present: cast as is, no rewriting.
+ZONED_TIMESTAMP_TEXT = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+)
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -51,7 +57,8 @@ def safe_timestamp(text: Column | str) -> Column:
     fraction = F.regexp_extract(t, TIMESTAMP_TEXT, 3)
     zone = F.nullif(F.regexp_extract(t, TIMESTAMP_TEXT, 4), F.lit(""))
     normal = F.concat(date, F.lit("T"), F.coalesce(clock, F.lit("00:00:00")), fraction, F.coalesce(zone, F.lit("Z")))
-    return F.when(t.rlike(TIMESTAMP_TEXT), normal.try_cast("timestamp"))
+    return (F.when(t.rlike(ZONED_TIMESTAMP_TEXT), t.try_cast("timestamp"))
+            .when(t.rlike(TIMESTAMP_TEXT), normal.try_cast("timestamp")))
 
 
 def iso_utc_text(ts: Column | str) -> Column:
