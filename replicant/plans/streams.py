@@ -9,6 +9,7 @@ All writes go to a fresh folder under the session's checkpoint root.
 from __future__ import annotations
 
 from functools import reduce
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,25 +25,45 @@ from replicant.presets import ENTITIES, INVENTORY, PRODUCTS, WAREHOUSES
 from replicant.sinks import dead_letters as dl_sink
 from replicant.sinks import parquet_replica
 from replicant.sources.envelope import decode_envelope
-from replicant.sources.logs import land_log, read_log_stream
+from replicant.sources.logs import land_slice, read_log_stream, time_bounds
 from replicant.streaming import monitor
 from replicant.streaming import replicate as rep
 
-LANDING_FILES = 4
+LANDING_SLICES = 4
 
 
-def _land(spark: SparkSession, data_dir: str, entity: Entity, root: str, files: int = LANDING_FILES) -> str:
-    path = f"{root}/landing/{entity.topic}"
-    land_log(tables.log(spark, data_dir, entity), path, files)
-    return path
+def replay(spark: SparkSession, logs: dict[str, DataFrame], root: str, run: Callable[[int], None],
+           slices: int = LANDING_SLICES) -> dict[str, str]:
+    """Land each log into ``root/landing/<name>`` slice by slice, calling ``run(i)`` after slice i.
+
+    ``run`` starts the streaming queries with an available-now trigger and
+    waits for them; each run picks up exactly the files landed since the
+    last one, from the queries' checkpoints, as a scheduled incremental job
+    would.  Returns the landing folder of every log.
+    """
+    paths = {name: f"{root}/landing/{name}" for name in logs}
+    lo, hi = time_bounds(list(logs.values()))
+    for i in range(slices):
+        for name, log in logs.items():
+            if lo is None:
+                log.write.mode("append").parquet(paths[name])
+            else:
+                land_slice(log, paths[name], lo, hi, i, slices)
+        run(i)
+    return paths
+
+
+def _logs(spark: SparkSession, data_dir: str, entities: list[Entity]) -> dict[str, DataFrame]:
+    return {e.topic: tables.log(spark, data_dir, e) for e in entities}
 
 
-def replicate(spark: SparkSession, data_dir: str, entity: Entity, files: int = LANDING_FILES) -> tuple[rep.Layout, DataFrame]:
+def replicate(spark: SparkSession, data_dir: str, entity: Entity, slices: int = LANDING_SLICES) -> tuple[rep.Layout, DataFrame]:
     """Bootstrap from the export, stream the whole log, and return the layout and final replica."""
     layout = rep.Layout(scratch_dir(spark, f"replicate-{entity.name}"))
-    source = _land(spark, data_dir, entity, layout.root, files)
     rep.bootstrap(tables.dump(spark, data_dir, entity), entity, layout)
-    rep.await_all(spark, [rep.start(spark, entity, source, layout, max_files_per_trigger=1)])
+    source = f"{layout.root}/landing/{entity.topic}"
+    replay(spark, _logs(spark, data_dir, [entity]), layout.root,
+           lambda i: rep.await_all(spark, [rep.start(spark, entity, source, layout)]), slices)
     return layout, rep.read_replica(spark, entity, layout)
 
 
@@ -63,7 +84,7 @@ def replicate_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_replica_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory streamed into per-batch change folders; the current state read from all folders."""
-    return replicate(spark, data_dir, INVENTORY, files=6)[1]
+    return replicate(spark, data_dir, INVENTORY, slices=6)[1]
 
 
 def _entity_summary(spark: SparkSession, layout: rep.Layout) -> DataFrame:
@@ -84,41 +105,44 @@ def _entity_summary(spark: SparkSession, layout: rep.Layout) -> DataFrame:
 def replicate_all_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three replications as one job; the first failing query ends it."""
     layout = rep.Layout(scratch_dir(spark, "replicate-all"))
-    queries = []
     for e in ENTITIES.values():
-        source = _land(spark, data_dir, e, layout.root)
         rep.bootstrap(tables.dump(spark, data_dir, e), e, layout)
-        queries.append(rep.start(spark, e, source, layout, max_files_per_trigger=1))
-    rep.await_all(spark, queries)
+
+    def run(i: int) -> None:
+        rep.await_all(spark, [rep.start(spark, e, f"{layout.root}/landing/{e.topic}", layout) for e in ENTITIES.values()])
+    replay(spark, _logs(spark, data_dir, list(ENTITIES.values())), layout.root, run)
     return _entity_summary(spark, layout)
 
 
 class _StopOnce:
-    """Fails the given batch once, after its writes and before its commit."""
+    """Fails the first batch it sees once, after its writes and before its commit."""
 
-    def __init__(self, batch_id: int):
-        self.batch_id = batch_id
+    def __init__(self):
         self.fired = False
 
     def __call__(self, batch_id: int) -> None:
-        if batch_id == self.batch_id and not self.fired:
+        if not self.fired:
             self.fired = True
             raise RuntimeError(f"replication stopped after writing batch {batch_id}")
 
 
-def stream_resume(spark: SparkSession, data_dir: str, stop_after_batch: int = 1) -> DataFrame:
+def stream_resume(spark: SparkSession, data_dir: str, stop_in_slice: int = 1) -> DataFrame:
     """Stop inventory replication between a batch's writes and its commit, restart, finish."""
     layout = rep.Layout(scratch_dir(spark, "stream-resume"))
-    source = _land(spark, data_dir, INVENTORY, layout.root, files=6)
     rep.bootstrap(tables.dump(spark, data_dir, INVENTORY), INVENTORY, layout)
-    first = rep.start(spark, INVENTORY, source, layout, max_files_per_trigger=1, after_write=_StopOnce(stop_after_batch))
-    try:
-        rep.await_all(spark, [first])
-    except StreamingQueryException:
-        pass
-    else:
-        raise RuntimeError("the replication was expected to stop")
-    rep.await_all(spark, [rep.start(spark, INVENTORY, source, layout, max_files_per_trigger=1)])
+    source = f"{layout.root}/landing/{INVENTORY.topic}"
+
+    def run(i: int) -> None:
+        if i == stop_in_slice:
+            stopping = rep.start(spark, INVENTORY, source, layout, after_write=_StopOnce())
+            try:
+                rep.await_all(spark, [stopping])
+            except StreamingQueryException:
+                pass
+            else:
+                raise RuntimeError("the replication was expected to stop")
+        rep.await_all(spark, [rep.start(spark, INVENTORY, source, layout)])
+    replay(spark, _logs(spark, data_dir, [INVENTORY]), layout.root, run, slices=6)
     return rep.read_replica(spark, INVENTORY, layout)
 
 
@@ -126,12 +150,14 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected record of the three logs appended to its table's dead-letter sink."""
     root = scratch_dir(spark, "stream-dead-letters")
     layout = rep.Layout(root)
-    queries = []
-    for e in ENTITIES.values():
-        source = _land(spark, data_dir, e, root)
-        letters = dead_letters(invalid(rep.classified_stream(spark, e, source, max_files_per_trigger=1)))
-        queries.append(dl_sink.start_append(letters, layout.dead_letters(e), f"{root}/checkpoints/dlq-{e.name}"))
-    rep.await_all(spark, queries)
+
+    def run(i: int) -> None:
+        queries = []
+        for e in ENTITIES.values():
+            letters = dead_letters(invalid(rep.classified_stream(spark, e, f"{root}/landing/{e.topic}")))
+            queries.append(dl_sink.start_append(letters, layout.dead_letters(e), f"{root}/checkpoints/dlq-{e.name}"))
+        rep.await_all(spark, queries)
+    replay(spark, _logs(spark, data_dir, list(ENTITIES.values())), root, run)
     return reduce(DataFrame.unionByName, [dl_sink.read(spark, layout.dead_letters(e)) for e in ENTITIES.values()])
 
 
@@ -172,21 +198,23 @@ def parquet_replica_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return parquet_replica.read_latest(spark, root, INVENTORY)
 
 
-def _views(spark: SparkSession, data_dir: str, build, keys: list[str], label: str, files: int = LANDING_FILES) -> DataFrame:
-    """Run a monitor view over the three logs replayed through one source.
+def _views(spark: SparkSession, data_dir: str, build, keys: list[str], label: str) -> DataFrame:
+    """Run a monitor view over the three logs replayed through one source, slice by slice.
 
-    One landing folder holds all three topics in arrival-time slices, so
-    every micro-batch advances the three feeds together and the event-time
-    watermark never runs ahead of a slower feed.
+    One landing folder holds all three topics, so every run advances the
+    three feeds together and the event-time watermark never runs ahead of a
+    slower feed.
     """
     root = scratch_dir(spark, label)
-    source = f"{root}/landing/all"
-    land_log(reduce(DataFrame.unionByName, [tables.log(spark, data_dir, e) for e in ENTITIES.values()]), source, files)
-    stream = read_log_stream(spark, source, max_files_per_trigger=1)
-    per_topic = [rep.classified_stream(spark, e, stream.filter(F.col("topic") == e.topic)).select(
-        "topic", "partition", "offset", "timestamp", "op", "error_type") for e in ENTITIES.values()]
-    view = build(monitor.union_all(per_topic))
-    rep.await_all(spark, [monitor.start_view(view, f"{root}/view", f"{root}/checkpoints/view", label.replace("-", "_"))])
+    merged = {"all": reduce(DataFrame.unionByName, [tables.log(spark, data_dir, e) for e in ENTITIES.values()])}
+
+    def run(i: int) -> None:
+        stream = read_log_stream(spark, f"{root}/landing/all")
+        per_topic = [rep.classified_stream(spark, e, stream.filter(F.col("topic") == e.topic)).select(
+            "topic", "partition", "offset", "timestamp", "op", "error_type") for e in ENTITIES.values()]
+        view = build(monitor.union_all(per_topic))
+        rep.await_all(spark, [monitor.start_view(view, f"{root}/view", f"{root}/checkpoints/view", label.replace("-", "_"))])
+    replay(spark, merged, root, run)
     return monitor.read_view(spark, f"{root}/view", keys)
 
 

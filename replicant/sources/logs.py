@@ -68,26 +68,27 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     return reader.load().select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields])
 
 
-def land_log(log: DataFrame, path: str, files: int) -> None:
-    """Write a log as ``files`` Parquet files, one per equal slice of arrival time.
-
-    Replays a stored log through the streaming path: the slices are written
-    one after another, so a file stream reading ``path`` with
-    ``maxFilesPerTrigger=1`` takes them in arrival order, one micro-batch per
-    slice, as a consumer tailing the log would have.  Exact copies share
-    their arrival time and so land in the same slice.  Slice bounds come
-    from one aggregate over the timestamps.
+def time_bounds(logs: list[DataFrame]):
+    """Least and greatest record timestamp over several logs (one aggregate each)."""
+    lows, highs = [], []
+    for log in logs:
+        row = log.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+        if row["lo"] is not None:
+            lows.append(row["lo"])
+            highs.append(row["hi"])
+    return (min(lows), max(highs)) if lows else (None, None)
+
+
+def land_slice(log: DataFrame, path: str, lo, hi, index: int, slices: int) -> None:
+    """Append slice ``index`` of ``slices`` equal slices of arrival time in [lo, hi] to ``path``.
+
+    Replays a stored log through the streaming path the way a consumer
+    tailing it would deliver it: slice by slice, in arrival order.  Each
+    slice is written with the job's full parallelism; exact copies share
+    their arrival time and so land in the same slice.
     """
-    bounds = log.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    if bounds["lo"] is None:
-        log.limit(0).write.mode("overwrite").parquet(path)
-        return
-    lo, hi = bounds["lo"], bounds["hi"]
-    step = (hi - lo) / files
-    for i in range(files):
-        start = lo + step * i
-        cond = F.col("timestamp") >= F.lit(start)
-        if i < files - 1:
-            cond = cond & (F.col("timestamp") < F.lit(lo + step * (i + 1)))
-        (log.filter(cond).coalesce(1).sortWithinPartitions("timestamp", "partition", "offset")
-            .write.mode("overwrite" if i == 0 else "append").parquet(path))
+    step = (hi - lo) / slices
+    cond = F.col("timestamp") >= F.lit(lo + step * index) if index > 0 else F.lit(True)
+    if index < slices - 1:
+        cond = cond & (F.col("timestamp") < F.lit(lo + step * (index + 1)))
+    log.filter(cond).write.mode("append").parquet(path)

@@ -13,12 +13,12 @@ from helpers import same_rows
 
 @pytest.mark.parametrize("files", [1, 5])
 def test_stream_equals_batch_for_any_cut(spark, small, files):
-    _, replica = streams.replicate(spark, small, INVENTORY, files=files)
+    _, replica = streams.replicate(spark, small, INVENTORY, slices=files)
     assert same_rows(replica, pipeline.replica(spark, small, INVENTORY))
 
 
 def test_products_stream_on_odd_rows(spark, odd):
-    _, replica = streams.replicate(spark, odd, PRODUCTS, files=3)
+    _, replica = streams.replicate(spark, odd, PRODUCTS, slices=3)
     assert same_rows(replica, pipeline.replica(spark, odd, PRODUCTS))
     assert replica.count() == replica.select("product_id").distinct().count()
 
@@ -42,7 +42,7 @@ def test_backfill_matches_streaming_summary(spark, small):
 def test_compaction_is_idempotent_and_keeps_deletes(spark, small):
     from replicant.plans.scratch import scratch_dir
     root = scratch_dir(spark, "compaction-test")
-    streams_layout, _ = streams.replicate(spark, small, INVENTORY, files=4)
+    streams_layout, _ = streams.replicate(spark, small, INVENTORY, slices=4)
     src = streams_layout.replica(INVENTORY)
     before = parquet_replica.read_latest(spark, src, INVENTORY)
     spark.read.parquet(src).write.partitionBy("batch_id").parquet(root)
