@@ -302,3 +302,25 @@ PRICE_CHANGES = _with(PRODUCTS, """, u AS (
   WINDOW w AS (PARTITION BY product_id ORDER BY "offset", "partition" NULLS FIRST))
 SELECT product_id, CAST(count(*) FILTER (WHERE has_prev IS NOT NULL AND price IS DISTINCT FROM prev_price) AS BIGINT) AS price_changes,
   min(price) AS min_price, max(price) AS max_price FROM s WHERE logged GROUP BY product_id""")
+
+_ALL = ((PRODUCTS, "p_"), (WAREHOUSES, "w_"), (INVENTORY, "i_"))
+_ALL_CLASSIFIED = "WITH " + ", ".join(classified(e, pre) for e, pre in _ALL) + ", everything AS (\n" + "\nUNION ALL\n".join(
+    f'SELECT topic, "partition", "offset", "timestamp", op, error_type, raw_value FROM {pre}classified' for _, pre in _ALL) + ")\n"
+
+CHANGES_PER_HOUR = _ALL_CLASSIFIED + """SELECT topic, time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start,
+  time_bucket(INTERVAL 1 HOUR, "timestamp") + INTERVAL 1 HOUR AS window_end, op, CAST(count(*) AS BIGINT) AS changes
+FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp", op FROM everything WHERE error_type IS NULL)
+GROUP BY ALL"""
+
+DEAD_LETTER_RATE_PER_HOUR = _ALL_CLASSIFIED + """SELECT topic, time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start,
+  CAST(count(*) AS BIGINT) AS records, CAST(count(*) FILTER (WHERE error_type IS NOT NULL) AS BIGINT) AS invalid,
+  CAST(count(*) FILTER (WHERE error_type IS NOT NULL) AS DOUBLE) / count(*) AS invalid_share
+FROM everything GROUP BY ALL"""
+
+STREAMED_DEAD_LETTERS = _ALL_CLASSIFIED + """SELECT raw_value AS raw_payload, topic AS source_topic, "partition", "offset",
+  date_trunc('millisecond', "timestamp") AS "timestamp", error_type, 'Record failed validation' AS error_message
+FROM everything WHERE error_type IS NOT NULL"""
+
+DEAD_LETTERS_READ_BACK = _with(INVENTORY, """SELECT raw_value AS raw_payload, topic AS source_topic, "partition", "offset",
+  date_trunc('millisecond', "timestamp") AS "timestamp", error_type, 'Record failed validation' AS error_message
+  FROM classified WHERE error_type IS NOT NULL""")
