@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from replicant.entity import Entity
 from replicant.functions.parse import safe_decimal, safe_timestamp
 from replicant.operators import deadletters
-from replicant.operators.changes import flatten, latest_per_key, split_actions
-from replicant.operators.validate import classify, invalid, resolve_keys, valid
+from replicant.operators.changes import latest_per_key, split_actions
+from replicant.operators.validate import invalid, resolve_keys, valid
 from replicant.plans import pipeline, tables
 from replicant.plans.scratch import scratch_dir
 from replicant.presets import ENTITIES, INVENTORY, PRODUCTS, WAREHOUSES
