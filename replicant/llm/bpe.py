@@ -167,11 +167,20 @@ def decode(tokens: DataFrame, ranks: str, keep: tuple[str, ...] = ("doc_id", "id
     return map_texts(tokens, "decoded binary", lambda packed: [byte_pairs(ranks).decode(packed)], keep, ids)
 
 
+def round_trip(docs: DataFrame, ranks: str, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
+    """The columns of encode and decode at once, so that each task holds one encoder."""
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        ids = byte_pairs(ranks).encode(texts).packed()
+        return [ids, byte_pairs(ranks).decode(ids)]
+
+    return map_texts(docs, "ids binary, decoded binary", compute, keep, text)
+
+
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of each document's ids and of the bytes decoded from them."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    tokens = encode(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks)
-    return decode(tokens, ranks).select(
+    return round_trip(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -71,7 +71,7 @@ class Memory:
     Above LIMIT strings it starts afresh, which costs time and changes no result.
     """
 
-    LIMIT = 1_500_000
+    LIMIT = 1_000_000
 
     def __init__(self, encode: Callable[[pa.Array], Ragged]):
         self.encode = encode
