@@ -89,11 +89,14 @@ class Entity:
         raise KeyError(name)
 
     def image_ddl(self) -> str:
+        """Type of a decoded row image."""
         return "struct<" + ",".join(f"{f.name}:{f.wire_type}" for f in self.fields) + ">"
 
     def envelope_ddl(self) -> str:
-        img = self.image_ddl()
-        return f"struct<before:{img},after:{img},op:string>"
+        """Type of a parsed envelope; texts are read as VARIANT, which keeps what type they had in the JSON."""
+        types = {f.name: "variant" if f.wire_type == "string" else f.wire_type for f in self.fields}
+        image = "struct<" + ",".join(f"{name}:{kind}" for name, kind in types.items()) + ">"
+        return f"struct<before:{image},after:{image},op:variant>"
 
     def replica_columns(self) -> list[str]:
         return self.field_names

@@ -12,23 +12,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal or exponent notation, optional sign, surrounding white space.
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 # yyyy-MM-dd, optionally T or one space and HH:mm:ss[.fraction], optionally Z
 # or a +hh:mm / -hh:mm offset.
 TIMESTAMP_TEXT = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 
 # The same form with time and zone both present: cast as is, no rewriting.
 ZONED_TIMESTAMP_TEXT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 
+DAY_MICROS = 86_400_000_000
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -39,8 +42,17 @@ def safe_decimal(text: Column | str, precision: int = 10, scale: int = 2) -> Col
     Junk (empty, NaN, infinity, commas, underscores, currency signs, two
     points) and values whose rounded magnitude does not fit give NULL.
     """
-    t = _col(text)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(f"decimal({precision},{scale})"))
+    t, kind = _col(text), f"decimal({precision},{scale})"
+    # An exponent far beyond the text's own digits decides the value by itself;
+    # casting such a text would fail or take very long.
+    written = F.nullif(F.regexp_extract(t, r"[eE]([+-]?[0-9]+)", 1), F.lit(""))
+    huge = F.when(written.startswith("-"), F.lit(-(1 << 60))).otherwise(F.lit(1 << 60))
+    exponent = F.when(written.isNotNull(), F.coalesce(written.try_cast("bigint"), huge)).otherwise(F.lit(0))
+    zero = F.lit(0).cast(kind)
+    return F.when(t.rlike(DECIMAL_TEXT),
+                  F.when(exponent < -(F.length(t) + scale + 1), zero)
+                  .when(exponent > F.length(t) + precision, F.when(~t.rlike(r"^[^eE]*[1-9]"), zero))
+                  .otherwise(t.try_cast(kind)))
 
 
 def safe_timestamp(text: Column | str) -> Column:
@@ -63,8 +75,16 @@ def safe_timestamp(text: Column | str) -> Column:
 
 def iso_utc_text(ts: Column | str) -> Column:
     """Timestamp to ISO-8601 UTC text with six fraction digits and Z."""
-    t = _col(ts)
-    return F.date_format(F.to_utc_timestamp(t, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    micros = F.unix_micros(_col(ts))
+    of_day = F.pmod(micros, F.lit(DAY_MICROS))
+    parts = [F.floor(of_day / 3_600_000_000), F.floor(of_day / 60_000_000) % 60, F.floor(of_day / 1_000_000) % 60, of_day % 1_000_000]
+    return F.when(micros.isNotNull(), F.format_string("%sT%02d:%02d:%02d.%06dZ", utc_date(ts).cast("string"), *parts))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    micros = F.unix_micros(_col(ts))
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(DAY_MICROS))) / DAY_MICROS).cast("int"))
 
 
 def decimal_text(d: Column | str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replicant.entity import Entity
+from replicant.sources.envelope import with_envelope
 
 
 def dedupe_positions(records: DataFrame) -> DataFrame:
@@ -75,16 +76,17 @@ def image_members(records: DataFrame, entity: Entity | None = None) -> DataFrame
     typed decode of the same record sees it, so member and decoded value are
     compared without a join (exact copies stay separate rows).
     """
-    cols = [F.col("topic"), F.col("partition"), F.col("offset"),
-            F.expr("try_parse_json(cast(value as string))").alias("_v")]
+    position = ["topic", "partition", "offset"]
+    v = records.select(*position, F.col("value").cast("string").alias("_text"))
+    typed = []
     if entity is not None:
-        cols.append(F.from_json(F.col("value").cast("string"), entity.envelope_ddl(),
-                                {"allowSingleQuotes": "false"}).alias("_d"))
-    v = records.select(*cols).filter(F.expr("schema_of_variant(_v) like 'OBJECT<%'"))
+        v, typed = with_envelope(v, F.col("_text"), entity, [*position, "_text"]), ["before", "after"]
+    v = v.select(*position, *typed, F.expr("try_parse_json(_text)").alias("_v"))
+    v = v.filter(F.expr("schema_of_variant(_v) like 'OBJECT<%'"))
     def image(name: str) -> Column:
         parts = [F.lit(name).alias("image"), F.expr(f"variant_get(_v, '$.{name}', 'variant')").alias("_img")]
         if entity is not None:
-            parts.append(F.col(f"_d.{name}").alias("_typed"))
+            parts.append(F.col(name).alias("_typed"))
         return F.struct(*parts)
     images = v.select("topic", "partition", "offset", F.explode(F.array(image("before"), image("after"))).alias("_i"))
     images = images.select("topic", "partition", "offset", "_i.*")

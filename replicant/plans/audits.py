@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replicant.functions.parse import utc_date
 from replicant.operators import audit
 from replicant.operators.validate import valid
 from replicant.plans import pipeline, tables
 from replicant.presets import ENTITIES, INVENTORY, UPSERT_OPS
-from replicant.sources.envelope import JSON_OPTIONS
+from replicant.sources.envelope import with_envelope
 
 
 def dedupe_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +36,8 @@ def message_key_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     out = []
     for e in ENTITIES.values():
         log = tables.log(spark, data_dir, e)
-        parsed = F.from_json(F.col("value").cast("string"), e.envelope_ddl(), JSON_OPTIONS)
-        rows = log.select("topic", "partition", "offset", audit.message_key(e).alias("message_key"),
-                          F.inline(F.array(parsed)))
+        rows = log.select("topic", "partition", "offset", "value", audit.message_key(e).alias("message_key"))
+        rows = with_envelope(rows, F.col("value").cast("string"), e, ["topic", "partition", "offset", "message_key"])
         rows = rows.select("topic", "partition", "offset", "message_key",
                            F.coalesce(F.col(f"after.{e.key}"), F.col(f"before.{e.key}")).alias("resolved_key"))
         out.append(audit.key_mismatches(rows))
@@ -76,6 +76,6 @@ def distinct_keys_changed_approx(spark: SparkSession, data_dir: str, rsd: float
     parts = []
     for e in ENTITIES.values():
         v = valid(pipeline.classified(spark, data_dir, e))
-        parts.append(v.groupBy("topic", pipeline.utc_date("timestamp").alias("day")).agg(
+        parts.append(v.groupBy("topic", utc_date("timestamp").alias("day")).agg(
             F.approx_count_distinct(e.key, rsd).cast("bigint").alias("keys")))
     return reduce(DataFrame.unionByName, parts)

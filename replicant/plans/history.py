@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from replicant.functions.parse import utc_date
 from replicant.operators import history as hist
 from replicant.operators.changes import flatten, latest_per_key
 from replicant.operators.sequence import with_prior_max
@@ -59,7 +60,7 @@ def lost_change_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantity_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units into and out of each warehouse per UTC day, from successive inventory versions."""
     d = hist.quantity_deltas(_inventory_history(spark, data_dir))
-    return d.groupBy("warehouse_id", pipeline.utc_date("timestamp").alias("day")).agg(
+    return d.groupBy("warehouse_id", utc_date("timestamp").alias("day")).agg(
         F.sum(F.when(F.col("delta") > 0, F.col("delta")).otherwise(F.lit(0))).cast("bigint").alias("units_in"),
         F.sum(F.when(F.col("delta") < 0, -F.col("delta")).otherwise(F.lit(0))).cast("bigint").alias("units_out"),
     )
@@ -75,8 +76,8 @@ def point_in_time_inventory(spark: SparkSession, data_dir: str, instant: datetim
 def daily_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-of-day live rows and units per warehouse for every day of the inventory log."""
     log = tables.log(spark, data_dir, INVENTORY)
-    bounds = log.agg(F.min(pipeline.utc_date("timestamp")).alias("a"), F.max(pipeline.utc_date("timestamp")).alias("b")).first()
-    changes = _inventory_changes_with_lineage(spark, data_dir).withColumn("day", pipeline.utc_date("timestamp"))
+    bounds = log.agg(F.min(utc_date("timestamp")).alias("a"), F.max(utc_date("timestamp")).alias("b")).first()
+    changes = _inventory_changes_with_lineage(spark, data_dir).withColumn("day", utc_date("timestamp"))
     if bounds["a"] is None:
         return spark.createDataFrame([], "day date, warehouse_id bigint, live_rows bigint, total_quantity bigint")
     levels = hist.daily_levels(tables.dump(spark, data_dir, INVENTORY), changes, INVENTORY, bounds["a"], bounds["b"])

@@ -8,11 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replicant.functions.parse import utc_date
 from replicant.operators import encode as enc
 from replicant.operators.changes import latest_per_key
 from replicant.operators.integrity import cascade_deletes, constraint_violations, orphans
 from replicant.operators.validate import valid
-from replicant.operators.merge import apply_changes, apply_deletes, apply_upserts, delete_keys, upsert_rows
+from replicant.operators.merge import apply_deletes, apply_upserts, delete_keys, upsert_rows
 from replicant.plans import pipeline, tables
 from replicant.plans.scratch import scratch_dir
 from replicant.presets import ENTITIES, INVENTORY, PRODUCTS, WAREHOUSES
@@ -34,12 +35,6 @@ def apply_product_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_upserts(target, upsert_rows(_latest(spark, data_dir, PRODUCTS), PRODUCTS), PRODUCTS)
 
 
-def apply_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deletes and upserts of the whole products log applied to the export."""
-    target = pipeline.unique_dump(spark, data_dir, PRODUCTS)
-    return apply_changes(target, _latest(spark, data_dir, PRODUCTS), PRODUCTS)
-
-
 def product_snapshot_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products export as snapshot-read events ahead of every logged change."""
     return enc.snapshot_events(tables.dump(spark, data_dir, PRODUCTS), PRODUCTS)
@@ -58,7 +53,7 @@ def batch_delete_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for e in ENTITIES.values():
         c = pipeline.classified(spark, data_dir, e)
-        ch = valid(c).select("op", e.key, "partition", "offset", pipeline.utc_date("timestamp").alias("batch_date"))
+        ch = valid(c).select("op", e.key, "partition", "offset", utc_date("timestamp").alias("batch_date"))
         latest = latest_per_key(ch, ["batch_date", e.key])
         parts.append(latest.groupBy("batch_date").agg(F.count_if(F.col("op") == "d").cast("bigint").alias("delete_keys"))
                      .select(F.lit(e.name).alias("entity"), "batch_date", "delete_keys"))

@@ -41,7 +41,7 @@ def _member(image: str, name: str, wire: str) -> str:
                 f" THEN CAST({s} AS INTEGER) END")
     if wire == "boolean":
         return f"CASE WHEN {t} = 'BOOLEAN' THEN CAST({s} AS BOOLEAN) END"
-    return f"CASE WHEN {t} NOT IN ('NULL') THEN {s} END"
+    return f"CASE WHEN {t} = 'VARCHAR' THEN {s} END"
 
 
 _RULE_SQL = {
@@ -57,7 +57,7 @@ _RULE_SQL = {
 def classified(entity: Entity, p: str = "", where: str = "TRUE") -> str:
     """CTEs ending in ``<p>classified``: decoded, resolved, parsed and classified records."""
     decoded = [
-        "CASE WHEN json_type(j, '$.op') NOT IN ('NULL') THEN json_extract_string(j, '$.op') END AS op",
+        "CASE WHEN json_type(j, '$.op') = 'VARCHAR' THEN json_extract_string(j, '$.op') END AS op",
         "coalesce(json_type(j, '$.before') = 'OBJECT', false) AS has_before",
         "coalesce(json_type(j, '$.after') = 'OBJECT', false) AS has_after",
     ]

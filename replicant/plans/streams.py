@@ -1,8 +1,7 @@
 """Streaming and backfill jobs.
 
-Each job takes a data folder holding the logs and exports, replays the logs
-through the streaming path from a landing folder (as a consumer would have
-received them, several micro-batches deep), and returns the final table.
+Each job takes a data folder holding the logs and exports, streams the logs
+from where they lie with an available-now trigger, and returns the final table.
 All writes go to a fresh folder under the session's checkpoint root.
 """
 
@@ -25,7 +24,7 @@ from replicant.presets import ENTITIES, INVENTORY, PRODUCTS, WAREHOUSES
 from replicant.sinks import dead_letters as dl_sink
 from replicant.sinks import parquet_replica
 from replicant.sources.envelope import decode_envelope
-from replicant.sources.logs import land_slice, read_log_stream, time_bounds
+from replicant.sources.logs import land_slice, stored_log, time_bounds
 from replicant.streaming import monitor
 from replicant.streaming import replicate as rep
 
@@ -53,17 +52,27 @@ def replay(spark: SparkSession, logs: dict[str, DataFrame], root: str, run: Call
     return paths
 
 
+def _source(data_dir: str, entity: Entity) -> str:
+    return stored_log(tables.log_path(data_dir, entity))
+
+
 def _logs(spark: SparkSession, data_dir: str, entities: list[Entity]) -> dict[str, DataFrame]:
     return {e.topic: tables.log(spark, data_dir, e) for e in entities}
 
 
-def replicate(spark: SparkSession, data_dir: str, entity: Entity, slices: int = LANDING_SLICES) -> tuple[rep.Layout, DataFrame]:
-    """Bootstrap from the export, stream the whole log, and return the layout and final replica."""
+def replicate(spark: SparkSession, data_dir: str, entity: Entity, slices: int = 0) -> tuple[rep.Layout, DataFrame]:
+    """Bootstrap from the export, stream the whole log, and return the layout and final replica.
+
+    With slices, the log is first dealt to that many runs on one checkpoint.
+    """
     layout = rep.Layout(scratch_dir(spark, f"replicate-{entity.name}"))
     rep.bootstrap(tables.dump(spark, data_dir, entity), entity, layout)
-    source = f"{layout.root}/landing/{entity.topic}"
-    replay(spark, _logs(spark, data_dir, [entity]), layout.root,
-           lambda i: rep.await_all(spark, [rep.start(spark, entity, source, layout)]), slices)
+    if slices:
+        source = f"{layout.root}/landing/{entity.topic}"
+        replay(spark, _logs(spark, data_dir, [entity]), layout.root,
+               lambda i: rep.await_all(spark, [rep.start(spark, entity, source, layout)]), slices)
+    else:
+        rep.await_all(spark, [rep.start(spark, entity, _source(data_dir, entity), layout)])
     return layout, rep.read_replica(spark, entity, layout)
 
 
@@ -84,7 +93,7 @@ def replicate_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_replica_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory streamed into per-batch change folders; the current state read from all folders."""
-    return replicate(spark, data_dir, INVENTORY, slices=6)[1]
+    return replicate(spark, data_dir, INVENTORY)[1]
 
 
 def _entity_summary(spark: SparkSession, layout: rep.Layout) -> DataFrame:
@@ -108,9 +117,7 @@ def replicate_all_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     for e in ENTITIES.values():
         rep.bootstrap(tables.dump(spark, data_dir, e), e, layout)
 
-    def run(i: int) -> None:
-        rep.await_all(spark, [rep.start(spark, e, f"{layout.root}/landing/{e.topic}", layout) for e in ENTITIES.values()])
-    replay(spark, _logs(spark, data_dir, list(ENTITIES.values())), layout.root, run)
+    rep.await_all(spark, [rep.start(spark, e, _source(data_dir, e), layout) for e in ENTITIES.values()])
     return _entity_summary(spark, layout)
 
 
@@ -151,13 +158,11 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "stream-dead-letters")
     layout = rep.Layout(root)
 
-    def run(i: int) -> None:
-        queries = []
-        for e in ENTITIES.values():
-            letters = dead_letters(invalid(rep.classified_stream(spark, e, f"{root}/landing/{e.topic}")))
-            queries.append(dl_sink.start_append(letters, layout.dead_letters(e), f"{root}/checkpoints/dlq-{e.name}"))
-        rep.await_all(spark, queries)
-    replay(spark, _logs(spark, data_dir, list(ENTITIES.values())), root, run)
+    queries = []
+    for e in ENTITIES.values():
+        letters = dead_letters(invalid(rep.classified_stream(spark, e, _source(data_dir, e))))
+        queries.append(dl_sink.start_append(letters, layout.dead_letters(e), f"{root}/checkpoints/dlq-{e.name}"))
+    rep.await_all(spark, queries)
     return reduce(DataFrame.unionByName, [dl_sink.read(spark, layout.dead_letters(e)) for e in ENTITIES.values()])
 
 
@@ -177,12 +182,11 @@ def backfill(spark: SparkSession, data_dir: str, layout: rep.Layout) -> None:
     for e in ENTITIES.values():
         rep.bootstrap(tables.dump(spark, data_dir, e), e, layout)
         classified = classify(decode_envelope(tables.log(spark, data_dir, e), e), e)
-        rep.BatchWriter(e, layout).write(classified.persist(), 1)
-        classified.unpersist()
+        rep.BatchWriter(e, layout).write(classified, 1)
 
 
 def parquet_replica_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-batch inventory change folders rewritten in place as one compacted set.
+    """Per-batch inventory change folders rewritten as one compacted set.
 
     The folders are the export as batch 0 and the valid changes cut into one
     uncompacted batch per arrival day, as a day-batched sink would leave them.
@@ -198,31 +202,21 @@ def parquet_replica_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return parquet_replica.read_latest(spark, root, INVENTORY)
 
 
-def _views(spark: SparkSession, data_dir: str, build, keys: list[str], label: str) -> DataFrame:
-    """Run a monitor view over the three logs replayed through one source, slice by slice.
-
-    One landing folder holds all three topics, so every run advances the
-    three feeds together and the event-time watermark never runs ahead of a
-    slower feed.
-    """
+def _view(spark: SparkSession, data_dir: str, build: Callable[[DataFrame], DataFrame], keys: list[str], label: str) -> DataFrame:
+    """Run a monitor view over the streams of all three logs and read its rows."""
     root = scratch_dir(spark, label)
-    merged = {"all": reduce(DataFrame.unionByName, [tables.log(spark, data_dir, e) for e in ENTITIES.values()])}
-
-    def run(i: int) -> None:
-        stream = read_log_stream(spark, f"{root}/landing/all")
-        per_topic = [rep.classified_stream(spark, e, stream.filter(F.col("topic") == e.topic)).select(
-            "topic", "partition", "offset", "timestamp", "op", "error_type") for e in ENTITIES.values()]
-        view = build(monitor.union_all(per_topic))
-        rep.await_all(spark, [monitor.start_view(view, f"{root}/view", f"{root}/checkpoints/view", label.replace("-", "_"))])
-    replay(spark, merged, root, run)
+    per_topic = [rep.classified_stream(spark, e, _source(data_dir, e)).select(
+        "topic", "partition", "offset", "timestamp", "op", "error_type") for e in ENTITIES.values()]
+    view = build(monitor.union_all(per_topic))
+    rep.await_all(spark, [monitor.start_view(view, f"{root}/view", f"{root}/checkpoints/view", label.replace("-", "_"))])
     return monitor.read_view(spark, f"{root}/view", keys)
 
 
 def changes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming count of valid changes per topic, op and hour of arrival."""
-    return _views(spark, data_dir, monitor.valid_changes_per_hour, ["topic", "window_start", "op"], "changes-per-hour")
+    return monitor.changes_per_hour(_view(spark, data_dir, monitor.valid_positions_per_hour, monitor.POSITION_KEYS, "changes-per-hour"))
 
 
 def dead_letter_rate_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming share of rejected records per topic and hour of arrival."""
-    return _views(spark, data_dir, monitor.reject_share_per_hour, ["topic", "window_start"], "dead-letter-rate")
+    return _view(spark, data_dir, monitor.reject_share_per_hour, ["topic", "window_start"], "dead-letter-rate")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from replicant.entity import Entity
-from replicant.presets import ENTITIES
 from replicant.sources.logs import read_dump, read_log
 
 # Table names of each entity's change log and export in a data folder.
@@ -31,7 +30,3 @@ def log(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 
 def dump(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return read_dump(spark, dump_path(data_dir, entity), entity)
-
-
-def entities() -> list[Entity]:
-    return list(ENTITIES.values())

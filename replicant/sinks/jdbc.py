@@ -15,6 +15,7 @@ into dead letters (CONSTRAINT_VIOLATION) before staging.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any, Callable
 
@@ -28,6 +29,7 @@ from replicant.operators.integrity import with_constraint_check
 from replicant.operators.merge import delete_keys, upsert_rows
 from replicant.operators.validate import invalid, valid
 from replicant.presets import CONSTRAINT_VIOLATION
+from replicant.sinks import dead_letters as dl_sink
 
 # SQLSTATE class of connection exceptions.
 CONNECTION_SQLSTATE_CLASS = "08"
@@ -91,17 +93,17 @@ def is_connection_error(error: BaseException) -> bool:
     return bool(state) and str(state).startswith(CONNECTION_SQLSTATE_CLASS)
 
 
-def run_with_retry(operation: Callable[[], Any], attempts: int = 3, delay_seconds: float = 2.0,
-                   retryable: Callable[[BaseException], bool] = is_connection_error,
-                   sleep: Callable[[float], None] = time.sleep) -> Any:
-    """Run ``operation``; retry connection failures, re-raise everything else at once."""
-    for attempt in range(1, attempts + 1):
+def through_reconnects(unit: Callable[[], None], pauses: Sequence[float] = (2.0, 2.0), sleep: Callable[[float], None] = time.sleep) -> None:
+    """Do a unit of work; after a lost connection do all of it again, once per pause in seconds."""
+    waits = iter(pauses)
+    while True:
         try:
-            return operation()
+            return unit()
         except Exception as error:
-            if attempt == attempts or not retryable(error):
+            wait = next(waits, None) if is_connection_error(error) else None
+            if wait is None:
                 raise
-            sleep(delay_seconds)
+        sleep(wait)
 
 
 def run_transaction(connect: Callable[[], Any], statements: list[str]) -> None:
@@ -138,13 +140,12 @@ class JdbcBatchWriter:
     """``foreachBatch`` function applying classified records to a JDBC target."""
 
     def __init__(self, spark: SparkSession, target: JdbcTarget, dead_letter_path: str,
-                 connect: Callable[[], Any] | None = None, attempts: int = 3, delay_seconds: float = 2.0):
+                 connect: Callable[[], Any] | None = None, pauses: Sequence[float] = (2.0, 2.0)):
         self.spark = spark
         self.target = target
         self.dead_letter_path = dead_letter_path
         self.connect = connect or jvm_connector(spark, target)
-        self.attempts = attempts
-        self.delay_seconds = delay_seconds
+        self.pauses = pauses
 
     def split(self, classified: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """(upsert rows, delete keys, dead letters) of one batch."""
@@ -156,16 +157,20 @@ class JdbcBatchWriter:
         latest = latest_per_key(flatten(checked.filter(F.col("constraint_rule").isNull()), e), e.key)
         return upsert_rows(latest, e), delete_keys(latest, e), letters
 
+    def stage(self, rows: DataFrame, table: str) -> None:
+        """Replace a staging table's rows, written by the executors."""
+        rows.write.mode("overwrite").options(**self.target.properties, truncate="true").jdbc(self.target.url, table)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from replicant.sinks import dead_letters as dl_sink
         batch.persist()
         try:
             upserts, keys, letters = self.split(batch)
             dl_sink.write_batch(letters, self.dead_letter_path, batch_id)
-            props = {**self.target.properties, "truncate": "true"}
-            upserts.write.mode("overwrite").options(**props).jdbc(self.target.url, self.target.staging)
-            keys.write.mode("overwrite").options(**props).jdbc(self.target.url, self.target.staged_keys)
-            statements = [self.target.delete_statement(), self.target.merge_statement()]
-            run_with_retry(lambda: run_transaction(self.connect, statements), self.attempts, self.delay_seconds)
+
+            def unit() -> None:
+                self.stage(upserts, self.target.staging)
+                self.stage(keys, self.target.staged_keys)
+                run_transaction(self.connect, [self.target.delete_statement(), self.target.merge_statement()])
+            through_reconnects(unit, self.pauses)
         finally:
             batch.unpersist()

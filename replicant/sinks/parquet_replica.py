@@ -5,12 +5,13 @@ deletes kept, into its own ``batch_id=N`` folder, replacing that folder if
 the batch runs again.  Replays are therefore harmless and folder order never
 matters: the current state is the latest change per key over all folders,
 deletes removed.  The export is batch 0 at offset -1, below every logged
-change.  Reads slow down as folders pile up; :func:`compact` rewrites them
-into one set with the same compaction.
+change.  Reads slow down as folders pile up; :func:`compact` writes one
+compacted folder in their stead and lists those that readers can now skip.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,8 +44,27 @@ def write_snapshot(dump: DataFrame, root: str, entity: Entity) -> None:
     write_batch(dump_changes(dump, entity), root, SNAPSHOT_BATCH, entity)
 
 
+def _superseded_path(root: str) -> str:
+    # The underscore keeps the list out of the replica's own folders.
+    return f"{root.rstrip('/')}/_superseded"
+
+
+def superseded(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the folders whose changes a compacted folder holds; one per folder, so the list is short."""
+    try:
+        rows = spark.read.schema("batch_id bigint").parquet(_superseded_path(root))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return [row.batch_id for row in rows.distinct().collect()]
+
+
 def read_changes(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
-    return spark.read.schema(change_schema(entity)).parquet(root)
+    """All changes that are not also in a compacted folder; skipped folders are not scanned."""
+    changes = spark.read.schema(change_schema(entity)).parquet(root)
+    old = superseded(spark, root)
+    return changes.filter(~F.col("batch_id").isin(old)) if old else changes
 
 
 def read_latest(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
@@ -57,18 +77,20 @@ def read_current(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
     return read_latest(spark, root, entity).filter(F.col("op") != "d").select(*entity.field_names)
 
 
-def compact(spark: SparkSession, root: str, entity: Entity) -> None:
-    """Rewrite all batch folders as one compacted set in their place.
+def compact(spark: SparkSession, root: str, entity: Entity) -> list[int]:
+    """Write the latest change per key of all folders to a new one; returns the ids it replaces.
 
-    The compacted set keeps deletes and positions, so compacting twice, or
-    adding batches afterwards, gives the same current state.  It is written
-    as the highest batch id present; the lineage is cut with a reliable
-    checkpoint before the folders it was read from are overwritten.
+    The new folder has a negative id, which no stream batch can own, so a
+    batch that runs again cannot overwrite it.  The replaced folders are
+    listed only after it is complete.  A stop in between leaves both, which
+    is harmless as the latest change per key wins.  Nothing is deleted:
+    the folders returned are no longer read and may be removed.
     """
     changes = read_changes(spark, root, entity)
-    top = changes.agg(F.max("batch_id")).first()[0]
-    if top is None:
-        return
-    latest = latest_per_key(changes, entity.key).select(*change_columns(entity)).checkpoint(eager=True)
-    (latest.withColumn("batch_id", F.lit(top).cast("bigint"))
-        .write.mode("overwrite").partitionBy("batch_id").parquet(root))
+    ids = sorted(row.batch_id for row in changes.select("batch_id").distinct().collect())
+    if not ids:
+        return []
+    latest = latest_per_key(changes.filter(F.col("batch_id").isin(ids)), entity.key)
+    latest.select(*change_columns(entity)).write.parquet(batch_path(root, min(0, *ids, *superseded(spark, root)) - 1))
+    spark.createDataFrame([(i,) for i in ids], "batch_id bigint").coalesce(1).write.mode("append").parquet(_superseded_path(root))
+    return ids

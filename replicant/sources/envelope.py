@@ -1,14 +1,14 @@
 """Payload capture and envelope decoding.
 
 The JSON change envelope is parsed exactly once.  Wrapping ``from_json`` in
-a generator (``inline(array(...))``) stops the optimizer from copying the
+a generator (``explode(array(...))``) stops the optimizer from copying the
 parse into every later filter that reads a decoded field; the generator
 keeps rows whose payload is NULL or not JSON, so no record is ever dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replicant.entity import Entity
@@ -27,6 +27,28 @@ def capture(records: DataFrame) -> DataFrame:
     )
 
 
+def _text(member: Column) -> Column:
+    """A JSON string's text; NULL for a member of any other type."""
+    return F.when(F.schema_of_variant(member) == "STRING", F.variant_get(member, "$", "string"))
+
+
+def with_envelope(rows: DataFrame, payload: Column, entity: Entity, keep: list[str]) -> DataFrame:
+    """``op``, ``before`` and ``after`` of a JSON text beside the kept columns.
+
+    The text is parsed as the only element of an array, so anything after
+    the object makes it malformed.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<{entity.envelope_ddl()}>", JSON_OPTIONS)
+    rows = rows.select(*keep, F.explode(F.array(parsed)).alias("_parsed"))
+    only = F.when(F.size("_parsed") == 1, F.col("_parsed")[0])
+
+    def image(name: str) -> Column:
+        members = [(_text(only[name][f.name]) if f.wire_type == "string" else only[name][f.name]).alias(f.name) for f in entity.fields]
+        return F.when(only[name].isNotNull(), F.struct(*members)).alias(name)
+
+    return rows.select(_text(only["op"]).alias("op"), image("before"), image("after"), *keep)
+
+
 def decode_envelope(records: DataFrame, entity: Entity) -> DataFrame:
     """Decode log records into ``op``, ``before``, ``after`` beside their lineage.
 
@@ -35,8 +57,4 @@ def decode_envelope(records: DataFrame, entity: Entity) -> DataFrame:
     ``op``/``before``/``after``.  A member of the wrong JSON type decodes to
     NULL while its siblings are kept.
     """
-    captured = capture(records)
-    parsed = F.from_json(F.col("raw_value"), entity.envelope_ddl(), JSON_OPTIONS)
-    return captured.select(*LINEAGE, F.inline(F.array(parsed))).select(
-        "op", "before", "after", *LINEAGE
-    )
+    return with_envelope(capture(records), F.col("raw_value"), entity, LINEAGE)

@@ -49,6 +49,11 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
+def stored_log(path: str) -> str:
+    """A pattern that a file stream accepts for a log stored as one file or as a folder of part files."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       max_offsets_per_trigger: int | None = None, **options: str) -> DataFrame:
     """Subscribe to one topic from the earliest offset.

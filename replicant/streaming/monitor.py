@@ -3,8 +3,8 @@
 Both are streaming aggregations over tumbling one-hour windows of the log
 timestamp, written in update mode through ``foreachBatch``: each batch
 stores the window rows it changed in its own folder, and the current view
-is the newest row per window.  The state is one row per (topic, hour, op),
-which grows with time, not with volume.
+is the newest row per window.  No watermark drops late records: the state is
+a row per topic, hour and op, or a bitmap of 4 KB per 32,768 log positions.
 """
 
 from __future__ import annotations
@@ -15,23 +15,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-# Exact copies share their log timestamp, so copies are recognised while the
-# stream's event time is within this bound of them.  Consumers read a log in
-# order and producer clocks drift by minutes, so the bound is generous.
-DEFAULT_COPY_HORIZON = "1 hour"
-
-
 def _hour(ts: str = "timestamp"):
     return F.window(ts, "1 hour")
 
 
-def valid_changes_per_hour(classified: DataFrame, copy_horizon: str = DEFAULT_COPY_HORIZON) -> DataFrame:
-    """Valid records per topic, op and hour of arrival; exact copies count once."""
-    rows = classified.filter(F.col("error_type").isNull()).select("topic", "partition", "offset", "timestamp", "op")
-    rows = (rows.withWatermark("timestamp", copy_horizon)
-                .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
-    return rows.groupBy("topic", _hour().alias("w"), "op").agg(F.count(F.lit(1)).cast("bigint").alias("changes")).select(
-        "topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "op", "changes")
+# What a row of valid_positions_per_hour is counted by.
+POSITION_KEYS = ["topic", "partition", "window_start", "op", "bucket"]
+
+
+def valid_positions_per_hour(classified: DataFrame) -> DataFrame:
+    """The log positions of valid records by topic, partition, op and hour of arrival, as bitmaps.
+
+    A copy sets a bit that is set already, so copies count once and a record
+    counts however late it arrives, without a memory of single records.
+    """
+    rows = classified.filter(F.col("error_type").isNull())
+    bucket = F.bitmap_bucket_number("offset").alias("bucket")
+    positions = F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("positions")
+    return rows.groupBy("topic", "partition", _hour().alias("w"), "op", bucket).agg(positions).select(
+        "topic", "partition", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "op", "bucket", "positions")
+
+
+def changes_per_hour(view: DataFrame) -> DataFrame:
+    """Distinct valid records per topic, op and hour, from the rows of valid_positions_per_hour."""
+    return view.groupBy("topic", "window_start", "window_end", "op").agg(F.sum(F.bitmap_count("positions")).alias("changes"))
 
 
 def reject_share_per_hour(classified: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ folder, so the batch Spark replays after a restart leaves no double effect.
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -94,21 +96,19 @@ def start(spark: SparkSession, entity: Entity, source: str | DataFrame, layout:
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query ends; the first failure stops the others and is raised."""
-    spark.streams.resetTerminated()
-    try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
-    except Exception:
+    """Wait until every query ends; the first failure, earlier ones included, stops the others and is raised."""
+    while True:
+        # Queries that end from here on wake the wait below; those that ended before are looked at now.
         spark.streams.resetTerminated()
-        for q in queries:
-            if q.isActive:
-                q.stop()
-        raise
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+        failures = [query.exception() for query in queries if not query.isActive and query.exception() is not None]
+        if failures:
+            for query in queries:
+                query.stop()
+            raise failures[0]
+        if not any(query.isActive for query in queries):
+            return
+        with suppress(StreamingQueryException):
+            spark.streams.awaitAnyTermination()
 
 
 def read_replica(spark: SparkSession, entity: Entity, layout: Layout) -> DataFrame:

@@ -3,49 +3,42 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from datetime import datetime, timezone
 
 from replicant.sources.logs import LOG_SCHEMA
 
-T0 = "2026-09-18T18:00:00Z"
-WHEN = datetime(2026, 9, 18, 18, 0, tzinfo=timezone.utc)
+ARRIVAL = datetime(2026, 3, 4, 5, 6, 7, tzinfo=timezone.utc)
+STAMP = "2026-03-04T05:06:00Z"
 
 
 def envelope(op=None, before=None, after=None, **extra) -> str:
-    doc = {"before": before, "after": after, "op": op}
-    doc.update(extra)
-    return json.dumps(doc)
+    return json.dumps({"op": op, "before": before, "after": after} | extra)
 
 
-def record(topic, offset, value, partition=0, key=None, ts=WHEN):
-    v = None if value is None else value.encode("utf-8")
-    k = None if key is None else key.encode("utf-8")
-    return (offset, partition, topic, k, v, ts)
+def record(topic, offset, value, partition=0, key=None, ts=ARRIVAL):
+    key, value = (None if text is None else text.encode() for text in (key, value))
+    return (offset, partition, topic, key, value, ts)
 
 
 def log_frame(spark, rows):
     return spark.createDataFrame(rows, LOG_SCHEMA)
 
 
-def inventory_row(inventory_id=10, product_id=2, warehouse_id=3, quantity=50, updated_at=T0):
-    return {"inventory_id": inventory_id, "product_id": product_id, "warehouse_id": warehouse_id,
-            "quantity": quantity, "updated_at": updated_at}
+# Row images invented for the tests; arguments replace single members.
+def inventory_row(**members):
+    return {"inventory_id": 71, "product_id": 8, "warehouse_id": 4, "quantity": 12, "updated_at": STAMP} | members
 
 
-def product_row(product_id=10, name="Test Product", category="Test", price="10.00", is_active=True, updated_at=T0):
-    return {"product_id": product_id, "name": name, "category": category, "price": price,
-            "is_active": is_active, "updated_at": updated_at}
+def product_row(**members):
+    return {"product_id": 8, "name": "Oak shelf", "category": "Furniture", "price": "49.90", "is_active": True, "updated_at": STAMP} | members
 
 
-def warehouse_row(warehouse_id=5, name="Test Warehouse", location="Warsaw", is_active=True, updated_at=T0):
-    return {"warehouse_id": warehouse_id, "name": name, "location": location, "is_active": is_active,
-            "updated_at": updated_at}
+def warehouse_row(**members):
+    return {"warehouse_id": 4, "name": "North quay", "location": "Turku", "is_active": True, "updated_at": STAMP} | members
 
 
 def same_rows(a, b) -> bool:
     """Equal as multisets of rows (columns by name)."""
-    from collections import Counter
-    cols = sorted(a.columns)
-    if cols != sorted(b.columns):
-        return False
-    return Counter(tuple(r) for r in a.select(*cols).collect()) == Counter(tuple(r) for r in b.select(*cols).collect())
+    columns = sorted(a.columns)
+    return columns == sorted(b.columns) and Counter(map(tuple, a.select(*columns).collect())) == Counter(map(tuple, b.select(*columns).collect()))

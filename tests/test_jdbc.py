@@ -3,7 +3,7 @@
 import pytest
 
 from replicant.presets import INVENTORY, PRODUCTS
-from replicant.sinks.jdbc import JdbcTarget, quote, run_transaction, run_with_retry
+from replicant.sinks.jdbc import JdbcTarget, quote, run_transaction, through_reconnects
 from replicant.sinks import jdbc
 
 from helpers import envelope, log_frame, product_row, record
@@ -64,34 +64,44 @@ def test_transaction_commits_or_rolls_back_whole():
     assert bad.rolled_back and not bad.committed and bad.closed
 
 
-def test_retry_connection_failures_three_times_two_seconds_apart():
-    calls, sleeps = [], []
+class Staged(jdbc.JdbcBatchWriter):
+    """Records what is staged; the first `lost` stagings lose their connection."""
 
-    def flaky():
-        calls.append(1)
-        if len(calls) < 3:
+    def __init__(self, *args, lost=0, **options):
+        super().__init__(*args, **options)
+        self.lost, self.stagings = lost, []
+
+    def stage(self, rows, table):
+        self.stagings.append(table)
+        if len(self.stagings) <= self.lost:
             raise ConnectionLost()
-        return "done"
-    assert run_with_retry(flaky, sleep=sleeps.append) == "done"
-    assert len(calls) == 3 and sleeps == [2.0, 2.0]
 
-    calls.clear()
 
-    def always():
-        calls.append(1)
-        raise ConnectionLost()
+def one_change(spark):
+    from replicant.operators.validate import classify
+    from replicant.sources.envelope import decode_envelope
+    return classify(decode_envelope(log_frame(spark, [record("erp.public.products", 1, envelope("u", None, product_row()))]), PRODUCTS), PRODUCTS)
+
+
+def test_a_connection_lost_while_staging_repeats_the_whole_unit(spark, tmp_path):
+    connection = Fake()
+    target = JdbcTarget("jdbc:x", "products", PRODUCTS)
+    writer = Staged(spark, target, str(tmp_path), connect=lambda: connection, pauses=(0, 0), lost=2)
+    writer(one_change(spark), 1)
+    assert writer.stagings == ["products_staging"] * 3 + ["products_delete_keys"]
+    assert connection.committed and len(connection.executed) == 2
     with pytest.raises(ConnectionLost):
-        run_with_retry(always, sleep=lambda s: None)
-    assert len(calls) == 3
+        Staged(spark, target, str(tmp_path), connect=lambda: connection, pauses=(0, 0), lost=3)(one_change(spark), 2)
+
 
-    calls.clear()
+def test_only_lost_connections_are_waited_for():
+    waits, errors = [], [ConnectionLost(), ConnectionLost(), ValueError("bad row")]
 
-    def other():
-        calls.append(1)
-        raise ValueError("bad row")
+    def unit():
+        raise errors.pop(0)
     with pytest.raises(ValueError):
-        run_with_retry(other, sleep=lambda s: None)
-    assert len(calls) == 1
+        through_reconnects(unit, sleep=waits.append)
+    assert waits == [2.0, 2.0] and not errors
 
 
 def test_batch_split_rejects_over_long_names(spark, tmp_path):

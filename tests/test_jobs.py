@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from replicant.functions.parse import utc_date
 from replicant.operators.changes import dump_changes, flatten
 from replicant.operators.validate import classify, invalid, valid
 from replicant.plans import audits, history, merges, pipeline, records, reports, tables
@@ -117,7 +118,7 @@ def test_approx_distinct_within_five_percent(spark, folder):
     exact = {}
     for e in ENTITIES.values():
         v = valid(pipeline.classified(spark, folder, e))
-        for r in v.groupBy("topic", pipeline.utc_date("timestamp").alias("day")).agg(F.countDistinct(e.key)).collect():
+        for r in v.groupBy("topic", utc_date("timestamp").alias("day")).agg(F.countDistinct(e.key)).collect():
             exact[(r[0], r[1])] = r[2]
     for r in audits.distinct_keys_changed_approx(spark, folder).collect():
         assert abs(r.keys - exact[(r.topic, r.day)]) <= 0.05 * exact[(r.topic, r.day)]

@@ -13,6 +13,7 @@ DECIMALS = [
     ("-3.00", Decimal("-3.00")), ("0", Decimal("0.00")), ("+5", Decimal("5.00")),
     ("99999999.995", None), ("100000000", None), ("NaN", None), ("Infinity", None), ("1,5", None),
     ("", None), ("1_0", None), ("€9.99", None), ("12.5.0", None), ("ABC", None),
+    ("1e-999999999", Decimal("0.00")), ("-3.1e-30000000", Decimal("0.00")), ("1e999999999999999999999", None), ("0e999999999", Decimal("0.00")),
 ]
 
 U = timezone.utc
@@ -24,7 +25,7 @@ TIMESTAMPS = [
     ("2026-03-01T00:01:35.318194Z", datetime(2026, 3, 1, 0, 1, 35, 318194, tzinfo=U)),
     ("2026-02-30T10:00:00Z", None), ("2026-13-01T00:00:00Z", None), ("1773000000000", None),
     ("now", None), ("", None), ("31/03/2026 10:00", None), ("2026", None), ("18:00:00", None),
-    ("not-a-timestamp", None), ("yesterday", None),
+    ("not-a-timestamp", None), ("yesterday", None), ("2026-03-01\n", None), ("2026-03-01T00:00:00Z\n", None),
 ]
 
 
@@ -59,3 +60,13 @@ def test_iso_text_round_trip(spark):
     df = spark.createDataFrame([("2026-03-01T00:01:35.318194Z",)], "v string")
     text = df.select(iso_utc_text(safe_timestamp("v"))).first()[0]
     assert text == "2026-03-01T00:01:35.318194Z"
+
+
+def test_encoding_ignores_the_session_zone_where_its_clocks_change(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    instants = spark.sql("SELECT timestamp_micros(1772937000000000) AS v UNION ALL SELECT NULL")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert {r[0] for r in instants.select(iso_utc_text("v")).collect()} == {"2026-03-08T02:30:00.000000Z", None}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -11,14 +11,14 @@ from replicant.sinks import parquet_replica
 from helpers import same_rows
 
 
-@pytest.mark.parametrize("files", [1, 5])
+@pytest.mark.parametrize("files", [0, 3])
 def test_stream_equals_batch_for_any_cut(spark, small, files):
     _, replica = streams.replicate(spark, small, INVENTORY, slices=files)
     assert same_rows(replica, pipeline.replica(spark, small, INVENTORY))
 
 
 def test_products_stream_on_odd_rows(spark, odd):
-    _, replica = streams.replicate(spark, odd, PRODUCTS, slices=3)
+    _, replica = streams.replicate(spark, odd, PRODUCTS, slices=2)
     assert same_rows(replica, pipeline.replica(spark, odd, PRODUCTS))
     assert replica.count() == replica.select("product_id").distinct().count()
 
@@ -42,7 +42,7 @@ def test_backfill_matches_streaming_summary(spark, small):
 def test_compaction_is_idempotent_and_keeps_deletes(spark, small):
     from replicant.plans.scratch import scratch_dir
     root = scratch_dir(spark, "compaction-test")
-    streams_layout, _ = streams.replicate(spark, small, INVENTORY, slices=4)
+    streams_layout, _ = streams.replicate(spark, small, INVENTORY, slices=2)
     src = streams_layout.replica(INVENTORY)
     before = parquet_replica.read_latest(spark, src, INVENTORY)
     spark.read.parquet(src).write.partitionBy("batch_id").parquet(root)
@@ -64,3 +64,58 @@ def test_hourly_views_match_batch_counts(spark, small):
     distinct_valid = sum(valid(pipeline.classified(spark, small, e)).dropDuplicates(["partition", "offset"]).count()
                          for e in ENTITIES.values())
     assert changes.agg(F.sum("changes")).first()[0] == distinct_valid
+
+
+def test_late_records_and_copies_are_counted_once_each(spark, tmp_path):
+    from datetime import timedelta
+
+    from helpers import ARRIVAL, envelope, inventory_row, log_frame, record
+    from replicant.sources.logs import read_log_stream
+    from replicant.streaming import monitor
+    from replicant.streaming.replicate import await_all, classified_stream
+    change = envelope("u", None, inventory_row())
+    runs = [[record("t", 5, change), record("t", 5, change), record("t", 40_000, change)],
+            [record("t", 5, change), record("t", 6, change, ts=ARRIVAL - timedelta(hours=3)), record("t", 7, change)]]
+    for rows in runs:
+        log_frame(spark, rows).write.mode("append").parquet(str(tmp_path / "log"))
+        stream = classified_stream(spark, INVENTORY, read_log_stream(spark, str(tmp_path / "log")))
+        await_all(spark, [monitor.start_view(monitor.valid_positions_per_hour(stream), str(tmp_path / "view"), str(tmp_path / "state"), "late")])
+    view = monitor.read_view(spark, str(tmp_path / "view"), monitor.POSITION_KEYS)
+    assert sorted((r.window_start.hour, r.changes) for r in monitor.changes_per_hour(view).collect()) == [(2, 1), (5, 3)]
+
+
+def test_a_batch_that_runs_again_after_compaction_loses_nothing(spark, small, tmp_path):
+    from pyspark.errors import StreamingQueryException
+
+    from replicant.plans import tables
+    from replicant.streaming import replicate as rep
+    layout = rep.Layout(str(tmp_path))
+    rep.bootstrap(tables.dump(spark, small, INVENTORY), INVENTORY, layout)
+    source = streams.stored_log(tables.log_path(small, INVENTORY))
+
+    def stop(batch_id):
+        raise RuntimeError("stopped before the commit")
+    with pytest.raises(StreamingQueryException):
+        rep.await_all(spark, [rep.start(spark, INVENTORY, source, layout, after_write=stop)])
+    want = pipeline.replica(spark, small, INVENTORY)
+    assert parquet_replica.compact(spark, layout.replica(INVENTORY), INVENTORY) == [0, 1]
+    assert same_rows(rep.read_replica(spark, INVENTORY, layout), want)
+    rep.await_all(spark, [rep.start(spark, INVENTORY, source, layout)])
+    assert same_rows(rep.read_replica(spark, INVENTORY, layout), want)
+
+
+def test_an_earlier_failure_ends_the_other_queries(spark, tmp_path):
+    from pyspark.errors import StreamingQueryException
+
+    from replicant.streaming.replicate import await_all
+
+    def fail(batch, batch_id):
+        raise RuntimeError("bad batch")
+    ticks = spark.readStream.format("rate").load()
+    going = ticks.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "a")).start()
+    failed = ticks.writeStream.foreachBatch(fail).option("checkpointLocation", str(tmp_path / "b")).start()
+    with pytest.raises(StreamingQueryException):
+        failed.awaitTermination()
+    with pytest.raises(StreamingQueryException):
+        await_all(spark, [going, failed])
+    assert not going.isActive

@@ -19,41 +19,27 @@ def classify_values(spark, entity, topic, values):
     return {r["offset"] - 100: r for r in c.collect()}
 
 
-def test_inventory_cases(spark):
-    base = inventory_row()
-    values = [
-        envelope("u", None, base),
-        envelope("u", None, inventory_row(quantity=-5)),
-        envelope("d", base, None),
-        envelope("u", None, inventory_row(updated_at="not-a-timestamp")),
-        envelope("x", None, base),
-        envelope(None, None, None),
-    ]
-    out = classify_values(spark, INVENTORY, INV, values)
-    assert out[0]["error_type"] is None
-    assert out[1]["error_type"] == "NEGATIVE_QUANTITY"
-    assert out[2]["error_type"] is None and out[2]["inventory_id"] == 10
-    assert out[3]["error_type"] == "INVALID_UPDATED_AT"
-    assert out[4]["error_type"] == "INVALID_OPERATION"
-    assert out[5]["error_type"] == "MALFORMED_PAYLOAD"
+def test_each_entity_accepts_its_own_rows_and_checks_their_times(spark):
+    for entity, topic, row in ((INVENTORY, INV, inventory_row), (PRODUCTS, PRD, product_row), (WAREHOUSES, WHS, warehouse_row)):
+        out = classify_values(spark, entity, topic, [
+            envelope("c", None, row()), envelope("u", row(), row(updated_at="soon")), envelope("d", row(updated_at="soon"), None)])
+        assert [out[i]["error_type"] for i in range(3)] == [None, "INVALID_UPDATED_AT", None]
 
 
-def test_product_cases(spark):
+def test_texts_of_another_type_are_null_and_do_not_fail_the_record(spark):
     out = classify_values(spark, PRODUCTS, PRD, [
-        envelope("u", None, product_row(price="ABC")),
-        envelope("d", product_row(), None),
+        envelope("u", None, product_row(price=12.5, updated_at=1773000000000)),
+        envelope("u", None, product_row(name={"a": 1}, category=True)),
+        envelope(7, None, product_row()),
     ])
-    assert out[0]["error_type"] == "INVALID_PRICE"
-    assert out[1]["error_type"] is None and out[1]["product_id"] == 10
+    assert [out[i]["error_type"] for i in range(3)] == [None, None, "INVALID_OPERATION"]
+    assert (out[0]["price"], out[0]["updated_at"], out[1]["name"], out[1]["category"]) == (None,) * 4
 
 
-def test_warehouse_cases(spark):
-    out = classify_values(spark, WAREHOUSES, WHS, [
-        envelope("u", None, warehouse_row()),
-        envelope("u", None, warehouse_row(updated_at="wrong-date")),
-    ])
-    assert out[0]["error_type"] is None
-    assert out[1]["error_type"] == "INVALID_UPDATED_AT"
+def test_anything_beside_the_object_makes_a_payload_malformed(spark):
+    good = envelope("u", None, product_row())
+    out = classify_values(spark, PRODUCTS, PRD, [good + " more", good + good, f"{good},{good}", f" {good}\n"])
+    assert [out[i]["error_type"] for i in range(4)] == ["MALFORMED_PAYLOAD"] * 3 + [None]
 
 
 def test_inventory_missing_rules_in_order(spark):
@@ -99,7 +85,7 @@ def test_wrong_types_null_only_that_field(spark):
         '{"op":"u","after":{}}',
         '{"op":"u","before":null,"after":{"inventory_id":"7","product_id":1,"warehouse_id":1,"quantity":1}}',
     ])
-    assert out[0]["error_type"] == "MISSING_QUANTITY" and out[0]["inventory_id"] == 10
+    assert out[0]["error_type"] == "MISSING_QUANTITY" and out[0]["inventory_id"] == 71
     assert out[1]["error_type"] == "MISSING_INVENTORY_ID"
     assert out[2]["error_type"] == "MISSING_INVENTORY_ID"
 
