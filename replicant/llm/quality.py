@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from replicant.llm.blocks import map_texts
 
 # Up to so many bytes a text's compression ratio must lie between these limits.
-BANDS = [(1 << 10, 1.1, 3.0), (1 << 13, 1.2, 3.6), (1 << 63, 1.3, 4.2)]
+BANDS = [(1 << 10, 1.1, 3.0), (1 << 13, 1.4, 3.6), (1 << 63, 1.5, 4.2)]
 CHUNK = 4096
 # Share of chunks outside their band from which a text is rejected.
 BAD_CHUNKS = 1 / 3
