@@ -7,7 +7,7 @@ goes through :mod:`replicant.operators.sequence`, so hot keys stay split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replicant.entity import Entity
@@ -63,6 +63,25 @@ def quantity_deltas(history: DataFrame) -> DataFrame:
     return logged.select(warehouse.alias("warehouse_id"), "timestamp", delta.cast("bigint").alias("delta"))
 
 
+def stockouts(history: DataFrame, entity: Entity) -> DataFrame:
+    """Unbroken runs of versions with quantity 0, each with the version that ended it.
+
+    A run starts where the version before is not empty.  Starts and ends of
+    a key alternate, so the run's end is the next of these few rows.
+    """
+    def empty(side: str) -> Column:
+        return F.col(f"{side}op").isin(*UPSERT_OPS) & F.col(f"{side}quantity").eqNullSafe(0)
+    was_empty = F.col("has_prev") & empty("prev_")
+    turns = history.filter(empty("") != was_empty).select(
+        entity.key, "op", "partition", "offset", "timestamp", empty("").alias("starts"))
+    ends = with_neighbours(turns, entity.key, ["op", "timestamp"], previous=False)
+    closed = F.col("has_next")
+    return ends.filter("starts").select(
+        entity.key, F.col("offset").alias("start_offset"), F.col("timestamp").alias("started_at"),
+        F.when(closed, F.col("next_offset")).alias("end_offset"), F.when(closed, F.col("next_timestamp")).alias("ended_at"),
+        F.when(closed, F.when(F.col("next_op") == "d", "delete").otherwise("restock")).alias("ended_by"))
+
+
 def revived_keys(changes: DataFrame, entity: Entity) -> DataFrame:
     """Keys deleted and later written again, with delete and revive counts."""
     seq = with_neighbours(changes.select(entity.key, "op", "partition", "offset"), entity.key, ["op"])

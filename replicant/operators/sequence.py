@@ -5,16 +5,13 @@ same key in log order, or a running maximum over earlier changes.  A plain
 window partitioned by key sorts all of a key's changes in one task, and one
 key may hold a large share of a log.  These operators window by key and an
 offset bucket instead, so no group exceeds ``bucket_width`` positions, and
-stitch neighbouring buckets together through a small per-bucket summary:
+settle the bucket edges afterwards:
 
-1. window over (key, bucket) for neighbours inside the bucket;
-2. one summary row per (key, bucket): its first and last change;
-3. window over the summaries per key (one row per bucket) for the change
-   that precedes or follows each bucket;
-4. join the summaries back on (key, bucket) to fill bucket edges.
+* for neighbours, a second window per key over only the first and last
+  change of each bucket; both windows read the same shuffle of the input;
+* for a running maximum, a window over one row per bucket, joined back.
 
-The large input is shuffled once, on (key, bucket); steps 2-4 touch one row
-per bucket.  Order is (offset, partition), matching the replica's rule.
+Order is (offset, partition), matching the replica's rule.
 """
 
 from __future__ import annotations
@@ -66,30 +63,21 @@ def with_neighbours(df: DataFrame, key: str, columns: list[str], previous: bool
         if following:
             base = base.withColumn(f"_in_next_{c}", F.lead(c).over(w))
 
-    firsts = base.filter("_first").select(key, "_b", *[F.col(c).alias(f"_first_{c}") for c in carried])
-    lasts = base.filter("_last").select(key, "_b", *[F.col(c).alias(f"_last_{c}") for c in carried])
-    wb = Window.partitionBy(key).orderBy("_b")
-    edges = firsts.join(lasts, [key, "_b"])
-    edge_cols = []
-    if previous:
-        edge_cols.append(F.lag(F.lit(1)).over(wb).isNotNull().alias("_edge_has_prev"))
-        edge_cols += [F.lag(f"_last_{c}").over(wb).alias(f"_edge_prev_{c}") for c in carried]
-    if following:
-        edge_cols.append(F.lead(F.lit(1)).over(wb).isNotNull().alias("_edge_has_next"))
-        edge_cols += [F.lead(f"_first_{c}").over(wb).alias(f"_edge_next_{c}") for c in carried]
-    edges = edges.select(key, "_b", *edge_cols)
-
-    joined = base.join(edges, [key, "_b"])
-    out = [F.col(c) for c in df.columns]
-    if previous:
-        out.append(F.when(F.col("_first"), F.col("_edge_has_prev")).otherwise(F.lit(True)).alias("has_prev"))
-        out += [F.when(F.col("_first"), F.col(f"_edge_prev_{c}")).otherwise(F.col(f"_in_prev_{c}")).alias(f"prev_{c}")
-                for c in carried]
-    if following:
-        out.append(F.when(F.col("_last"), F.col("_edge_has_next")).otherwise(F.lit(True)).alias("has_next"))
-        out += [F.when(F.col("_last"), F.col(f"_edge_next_{c}")).otherwise(F.col(f"_in_next_{c}")).alias(f"next_{c}")
-                for c in carried]
-    return joined.select(*out)
+    across = Window.partitionBy(key).orderBy(*_order())
+
+    def resolved(rows: DataFrame, edges: bool) -> DataFrame:
+        """Neighbours of rows; for the edges of buckets, those in the next bucket too."""
+        out = [F.col(c) for c in df.columns]
+        for wanted, side, edge, beside in ((previous, "prev", "_first", F.lag), (following, "next", "_last", F.lead)):
+            if wanted:
+                has = F.when(F.col(edge), beside(F.lit(1)).over(across).isNotNull()).otherwise(F.lit(True)) if edges else F.lit(True)
+                out.append(has.alias(f"has_{side}"))
+                inside = {c: F.col(f"_in_{side}_{c}") for c in carried}
+                out += [(F.when(F.col(edge), beside(c).over(across)).otherwise(inside[c]) if edges else inside[c]).alias(f"{side}_{c}")
+                        for c in carried]
+        return rows.select(*out)
+    on_edge = F.col("_first") | F.col("_last")
+    return resolved(base.filter(on_edge), True).unionByName(resolved(base.filter(~on_edge), False))
 
 
 def with_prior_max(df: DataFrame, key: str, column: str, alias: str,

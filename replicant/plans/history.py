@@ -13,7 +13,7 @@ from replicant.operators.changes import flatten, latest_per_key
 from replicant.operators.sequence import with_prior_max
 from replicant.operators.validate import classify, valid
 from replicant.plans import pipeline, tables
-from replicant.presets import INVENTORY, PRODUCTS, UPSERT_OPS
+from replicant.presets import INVENTORY, PRODUCTS, UPSERT_OPS, WAREHOUSES
 from replicant.functions.parse import safe_timestamp
 from replicant.sources.envelope import decode_envelope
 
@@ -130,3 +130,23 @@ def top_changed_keys(spark: SparkSession, data_dir: str, top: int = 20) -> DataF
     best = counts.orderBy(F.col("changes").desc(), F.col("inventory_id").asc()).limit(top)
     w = Window.orderBy(F.col("changes").desc(), F.col("inventory_id").asc())
     return best.select("inventory_id", "changes", F.row_number().over(w).cast("int").alias("rank"))
+
+
+def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which an inventory row held no units."""
+    return hist.stockouts(_inventory_history(spark, data_dir), INVENTORY)
+
+
+def warehouse_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every warehouse, and whether it overwrote newer data."""
+    logged = pipeline.changes(spark, data_dir, WAREHOUSES)
+    versions = hist.export_versions(tables.dump(spark, data_dir, WAREHOUSES), WAREHOUSES).withColumn("partition", F.lit(-1)).unionByName(logged)
+    # The export's row and deletes have no say in what is newest.
+    dated = F.when((F.col("offset") >= 0) & F.col("op").isin(*UPSERT_OPS), F.col("updated_at"))
+    with_max = with_prior_max(versions.withColumn("_dated", dated), WAREHOUSES.key, "_dated", "prior_max")
+    history = hist.change_history(with_max, WAREHOUSES)
+    payload = [F.when(F.col("op") != "d", F.col(f.name)).alias(f.name) for f in WAREHOUSES.payload_fields]
+    return history.select(
+        WAREHOUSES.key, "partition", F.col("offset").alias("version_offset"), "op", *payload,
+        F.when(F.col("has_next"), F.col("next_offset")).alias("next_offset"), "is_current", "prior_max",
+        F.coalesce(F.col("_dated") < F.col("prior_max"), F.lit(False)).alias("is_stale"))

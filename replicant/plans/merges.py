@@ -40,6 +40,11 @@ def product_snapshot_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.snapshot_events(tables.dump(spark, data_dir, PRODUCTS), PRODUCTS)
 
 
+def inventory_snapshot_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inventory export as snapshot-read events ahead of every logged change."""
+    return enc.snapshot_events(tables.dump(spark, data_dir, INVENTORY), INVENTORY)
+
+
 def encode_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products export as keyed JSON change records, written to a file sink and read back."""
     records = enc.encode_changes(tables.dump(spark, data_dir, PRODUCTS).dropDuplicates([PRODUCTS.key]), PRODUCTS)

@@ -12,11 +12,14 @@ from replicant.entity import Entity
 from replicant.functions.parse import safe_decimal, safe_timestamp
 from replicant.operators import deadletters
 from replicant.operators.changes import latest_per_key, split_actions
+from replicant.operators.integrity import with_constraint_check
 from replicant.operators.validate import invalid, resolve_keys, valid
 from replicant.plans import pipeline, tables
 from replicant.plans.scratch import scratch_dir
-from replicant.presets import ENTITIES, INVENTORY, PRODUCTS, WAREHOUSES
+from replicant.presets import CONSTRAINT_VIOLATION, ENTITIES, INVENTORY, PRODUCTS, WAREHOUSES
+from replicant.sinks import dead_letters as dl_sink
 from replicant.sources.envelope import decode_envelope
+from replicant.streaming.replicate import BatchWriter, Layout
 
 
 def decode_inventory_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +57,11 @@ def _per_topic_counts(spark: SparkSession, data_dir: str, entity: Entity) -> Dat
 
 
 def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid and invalid record counts per topic over the three logs."""
-    parts = [_per_topic_counts(spark, data_dir, e) for e in ENTITIES.values()]
+    """Feeds valid records to the replicas and invalid ones to the dead letters; returns both counts per topic."""
+    layout, parts = Layout(scratch_dir(spark, "route-events")), []
+    for e in ENTITIES.values():
+        BatchWriter(e, layout).write(pipeline.classified(spark, data_dir, e), 1)
+        parts.append(_per_topic_counts(spark, data_dir, e))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -96,16 +102,22 @@ def timestamp_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("ts_text", safe_timestamp("ts_text").alias("ts"))
 
 
+def _inventory_letters_sent(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """Dead letters of the rejected inventory records, and the sink that holds their JSON texts."""
+    letters = deadletters.dead_letters(invalid(pipeline.classified(spark, data_dir, INVENTORY)))
+    sink = scratch_dir(spark, "dead-letters") + "/" + INVENTORY.dead_letter_topic
+    dl_sink.write_batch(letters, sink, 1)
+    return letters, sink
+
+
 def inventory_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One dead letter per rejected inventory record, exact copies included."""
-    return deadletters.dead_letters(invalid(pipeline.classified(spark, data_dir, INVENTORY)))
+    """One dead letter per rejected inventory record, exact copies included, each sent as JSON text."""
+    return _inventory_letters_sent(spark, data_dir)[0]
 
 
 def read_back_inventory_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write inventory dead letters as JSON text, then read the sink from the start."""
-    sink = scratch_dir(spark, "dead-letter-read") + "/" + INVENTORY.dead_letter_topic
-    deadletters.encode(inventory_dead_letters(spark, data_dir)).write.mode("overwrite").parquet(sink)
-    return deadletters.decode(spark.read.parquet(sink))
+    """The inventory dead letters read from the start of their sink."""
+    return dl_sink.read(spark, _inventory_letters_sent(spark, data_dir)[1])
 
 
 def dead_letter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +133,11 @@ def dead_letter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid upserts that would break the target's NOT NULL or length limits."""
-    from replicant.operators.integrity import constraint_rejects as rejects
-    parts = [rejects(valid(pipeline.classified(spark, data_dir, e)), e) for e in ENTITIES.values()]
+    """Valid upserts that would break the target's NOT NULL or length limits; they are sent to the dead letters."""
+    root, parts = scratch_dir(spark, "constraint-rejects"), []
+    for e in ENTITIES.values():
+        checked = with_constraint_check(valid(pipeline.classified(spark, data_dir, e)), e)
+        rejected = checked.filter("constraint_rule IS NOT NULL").withColumn("error_type", F.lit(CONSTRAINT_VIOLATION))
+        dl_sink.write_batch(deadletters.dead_letters(rejected), f"{root}/{e.dead_letter_topic}", 1)
+        parts.append(rejected.select("topic", "partition", "offset", "error_type", F.col("constraint_rule").alias("rule")))
     return reduce(DataFrame.unionByName, parts)
