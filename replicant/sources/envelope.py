@@ -1,7 +1,7 @@
 """Payload capture and envelope decoding.
 
 The JSON change envelope is parsed exactly once.  Wrapping ``from_json`` in
-a generator (``explode(array(...))``) stops the optimizer from copying the
+a generator (``inline``) stops the optimizer from copying the
 parse into every later filter that reads a decoded field; the generator
 keeps rows whose payload is NULL or not JSON, so no record is ever dropped.
 """
@@ -39,14 +39,15 @@ def with_envelope(rows: DataFrame, payload: Column, entity: Entity, keep: list[s
     the object makes it malformed.
     """
     parsed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<{entity.envelope_ddl()}>", JSON_OPTIONS)
-    rows = rows.select(*keep, F.explode(F.array(parsed)).alias("_parsed"))
-    only = F.when(F.size("_parsed") == 1, F.col("_parsed")[0])
 
-    def image(name: str) -> Column:
-        members = [(_text(only[name][f.name]) if f.wire_type == "string" else only[name][f.name]).alias(f.name) for f in entity.fields]
-        return F.when(only[name].isNotNull(), F.struct(*members)).alias(name)
+    def image(found: Column) -> Column:
+        members = [(_text(found[f.name]) if f.wire_type == "string" else found[f.name]).alias(f.name) for f in entity.fields]
+        return F.when(found.isNotNull(), F.struct(*members))
 
-    return rows.select(_text(only["op"]).alias("op"), image("before"), image("after"), *keep)
+    def typed(found: Column) -> Column:
+        return F.struct(_text(found["op"]).alias("op"), image(found["before"]).alias("before"), image(found["after"]).alias("after"))
+    only = F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))
+    return rows.select(*keep, F.inline(F.transform(only, typed))).select("op", "before", "after", *keep)
 
 
 def decode_envelope(records: DataFrame, entity: Entity) -> DataFrame:
