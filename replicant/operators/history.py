@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replicant.entity import Entity
+from replicant.functions.parse import DAY_MICROS
 from replicant.operators.changes import DUMP_OFFSET
-from replicant.operators.sequence import with_neighbours
+from replicant.operators.sequence import with_neighbours, with_prior_max
 from replicant.presets import UPSERT_OPS
 
 
@@ -53,14 +54,39 @@ def lost_changes(history: DataFrame, entity: Entity, compare: list[str]) -> Data
     ).filter(F.col("mismatch").isNotNull())
 
 
+def units_moved() -> Column:
+    """Units by which a version of a history differs from the version before; absent and deleted rows hold none."""
+    before = F.when(F.col("has_prev") & (F.col("prev_op") != "d"), F.col("prev_quantity")).otherwise(F.lit(0))
+    return (F.when(F.col("op") == "d", F.lit(0)).otherwise(F.col("quantity")).cast("bigint") - before)
+
+
+def priced(movements: DataFrame, prices: DataFrame, opening: DataFrame) -> DataFrame:
+    """Adds ``price``, the product's price when each movement was received (``timestamp``).
+
+    Of the price changes received by then, the one at the highest log
+    position decides; before any, the opening price holds.  Changes and
+    movements of a product form one sequence by time, cut into days, so a
+    busy product is no single task's burden.
+    """
+    # Times become positions; changes come before movements of the same instant.
+    time = F.unix_micros("timestamp") * 2
+    winner = F.struct("offset", "partition", "op", "price")
+    known = prices.select(F.col("product_id").alias("_product"), time.alias("offset"), F.lit(0).alias("partition"), winner.alias("_change"))
+    moved = movements.select(F.coalesce("product_id", F.lit(-1 << 63)).alias("_product"), (time + 1).alias("offset"), F.lit(0).alias("partition"),
+                             F.struct(*movements.columns).alias("_moved"))
+    sequence = known.unionByName(moved, allowMissingColumns=True)
+    valued = with_prior_max(sequence, "_product", "_change", "_last", bucket_width=2 * DAY_MICROS, distinct_positions=False).filter("_moved IS NOT NULL")
+    opening = opening.dropDuplicates(["product_id"]).select(F.col("product_id").alias("_product"), F.col("price").alias("_opening"))
+    price = F.when(F.col("_last").isNull(), F.col("_opening")).when(F.col("_last.op") != "d", F.col("_last.price"))
+    return valued.join(opening, "_product", "left").select("_moved.*", price.alias("price"))
+
+
 def quantity_deltas(history: DataFrame) -> DataFrame:
     """Units moved by each logged version relative to the key's previous version."""
-    prev_qty = F.when(F.col("has_prev") & (F.col("prev_op") != "d"), F.col("prev_quantity")).otherwise(F.lit(0))
-    is_delete = F.col("op") == "d"
-    delta = F.when(is_delete, -prev_qty).otherwise(F.col("quantity") - prev_qty)
+    is_delete, delta = F.col("op") == "d", units_moved()
     warehouse = F.when(is_delete, F.col("prev_warehouse_id")).otherwise(F.col("warehouse_id"))
     logged = history.filter(F.col("offset") >= 0)
-    return logged.select(warehouse.alias("warehouse_id"), "timestamp", delta.cast("bigint").alias("delta"))
+    return logged.select(warehouse.alias("warehouse_id"), "timestamp", delta.alias("delta"))
 
 
 def stockouts(history: DataFrame, entity: Entity) -> DataFrame:

@@ -150,3 +150,12 @@ def warehouse_history(spark: SparkSession, data_dir: str) -> DataFrame:
         WAREHOUSES.key, "partition", F.col("offset").alias("version_offset"), "op", *payload,
         F.when(F.col("has_next"), F.col("next_offset")).alias("next_offset"), "is_current", "prior_max",
         F.coalesce(F.col("_dated") < F.col("prior_max"), F.lit(False)).alias("is_stale"))
+
+
+def stock_movement_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged inventory change as a movement of stock, valued at the price in force when it arrived."""
+    moved = _inventory_history(spark, data_dir).filter("offset >= 0").select(
+        "inventory_id", "partition", "offset", "timestamp", "product_id", "warehouse_id", hist.units_moved().alias("delta"))
+    prices = valid(pipeline.classified(spark, data_dir, PRODUCTS)).select("product_id", "partition", "offset", "timestamp", "op", "price")
+    ledger = hist.priced(moved, prices, tables.dump(spark, data_dir, PRODUCTS))
+    return ledger.withColumnRenamed("timestamp", "moved_at").withColumn("value", (F.col("delta") * F.col("price")).cast("decimal(38,2)"))

@@ -52,7 +52,7 @@ def replay(spark: SparkSession, logs: dict[str, DataFrame], root: str, run: Call
     return paths
 
 
-def _source(data_dir: str, entity: Entity) -> str:
+def source_of(data_dir: str, entity: Entity) -> str:
     return stored_log(tables.log_path(data_dir, entity))
 
 
@@ -72,7 +72,7 @@ def replicate(spark: SparkSession, data_dir: str, entity: Entity, slices: int =
         replay(spark, _logs(spark, data_dir, [entity]), layout.root,
                lambda i: rep.await_all(spark, [rep.start(spark, entity, source, layout)]), slices)
     else:
-        rep.await_all(spark, [rep.start(spark, entity, _source(data_dir, entity), layout)])
+        rep.await_all(spark, [rep.start(spark, entity, source_of(data_dir, entity), layout)])
     return layout, rep.read_replica(spark, entity, layout)
 
 
@@ -117,7 +117,7 @@ def replicate_all_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     for e in ENTITIES.values():
         rep.bootstrap(tables.dump(spark, data_dir, e), e, layout)
 
-    rep.await_all(spark, [rep.start(spark, e, _source(data_dir, e), layout) for e in ENTITIES.values()])
+    rep.await_all(spark, [rep.start(spark, e, source_of(data_dir, e), layout) for e in ENTITIES.values()])
     return _entity_summary(spark, layout)
 
 
@@ -160,7 +160,7 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     queries = []
     for e in ENTITIES.values():
-        letters = dead_letters(invalid(rep.classified_stream(spark, e, _source(data_dir, e))))
+        letters = dead_letters(invalid(rep.classified_stream(spark, e, source_of(data_dir, e))))
         queries.append(dl_sink.start_append(letters, layout.dead_letters(e), f"{root}/checkpoints/dlq-{e.name}"))
     rep.await_all(spark, queries)
     return reduce(DataFrame.unionByName, [dl_sink.read(spark, layout.dead_letters(e)) for e in ENTITIES.values()])
@@ -205,7 +205,7 @@ def parquet_replica_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def _view(spark: SparkSession, data_dir: str, build: Callable[[DataFrame], DataFrame], keys: list[str], label: str) -> DataFrame:
     """Run a monitor view over the streams of all three logs and read its rows."""
     root = scratch_dir(spark, label)
-    per_topic = [rep.classified_stream(spark, e, _source(data_dir, e)).select(
+    per_topic = [rep.classified_stream(spark, e, source_of(data_dir, e)).select(
         "topic", "partition", "offset", "timestamp", "op", "error_type") for e in ENTITIES.values()]
     view = build(monitor.union_all(per_topic))
     rep.await_all(spark, [monitor.start_view(view, f"{root}/view", f"{root}/checkpoints/view", label.replace("-", "_"))])

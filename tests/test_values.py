@@ -1,11 +1,12 @@
 """Jobs over small logs written for the test, with the rows that they must return."""
 
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
 from helpers import ARRIVAL, envelope, inventory_row, log_frame, product_row, record, warehouse_row
-from replicant.plans import audits, history, merges, reconcile, records, tables
+from replicant.plans import audits, history, merges, reconcile, records, redrive, tables
 from replicant.presets import ENTITIES, INVENTORY, PRODUCTS, WAREHOUSES
 from replicant.sources.logs import dump_schema
 
@@ -107,3 +108,30 @@ def test_replicas_are_held_against_the_later_export(spark, folder):
                   {WAREHOUSES: [same, same, (1, "north quay", "Turku", False, stamp), (4, "Four", None, None, None)]})
     assert rows(reconcile.replica_reconciliation(spark, data), "entity", "row_id", "difference", "differing_columns", "last_rejected") == [
         ("warehouses", 1, "differs", "name,is_active", True), ("warehouses", 3, "missing_in_export", None, False), ("warehouses", 4, "missing_in_replica", None, False)]
+
+
+def test_wrapped_envelopes_are_recovered_at_their_own_position(spark, folder):
+    def wrapped(text):
+        return '{"schema": {}, "payload": ' + text + "}"
+    price = envelope("u", None, product_row(price="7.10"))
+    log = [record(PRD, 1, wrapped(price)), record(PRD, 1, wrapped(price)), record(PRD, 2, envelope("u", None, product_row(price="x"))),
+           record(PRD, 3, wrapped(envelope("u", None, product_row(product_id=9)))), record(PRD, 4, envelope("d", product_row(product_id=9), None)),
+           record(PRD, 5, wrapped('"text"')), record(PRD, 6, wrapped(envelope("q", None, product_row()))), record(PRD, 7, None)]
+    found = redrive.dead_letter_redrive(spark, folder({PRODUCTS: log}))
+    assert rows(found, "offset", "first_error", "new_error", "row_id", "outcome") == [
+        (1, "MALFORMED_PAYLOAD", None, 8, "applied"), (2, "INVALID_PRICE", "INVALID_PRICE", 8, "rejected"),
+        (3, "MALFORMED_PAYLOAD", None, 9, "superseded"), (5, "MALFORMED_PAYLOAD", "MALFORMED_PAYLOAD", None, "rejected"),
+        (6, "MALFORMED_PAYLOAD", "INVALID_OPERATION", 8, "rejected"), (7, "MALFORMED_PAYLOAD", "MALFORMED_PAYLOAD", None, "rejected")]
+
+
+def test_movements_are_valued_at_the_price_known_on_arrival(spark, folder):
+    stock = [record(INV, 1, envelope("u", None, inventory_row(quantity=15)), ts=at(1)), record(INV, 2, envelope("u", None, inventory_row(quantity=11)), ts=at(3)),
+             record(INV, 3, envelope("u", None, inventory_row(quantity=12)), ts=at(30)), record(INV, 4, envelope("d", inventory_row(quantity=12), None), ts=at(60)),
+             record(INV, 5, envelope("c", None, inventory_row(product_id=99, quantity=2)), ts=at(61))]
+    # The change at position 6 was received after the one at 7, and does not replace it.
+    prices = [record(PRD, 5, envelope("u", None, product_row(price="2.00")), ts=at(3)), record(PRD, 7, envelope("u", None, product_row(price="3.00")), ts=at(4)),
+              record(PRD, 6, envelope("u", None, product_row(price="9.00")), ts=at(5)), record(PRD, 8, envelope("d", product_row(), None), ts=at(50))]
+    data = folder({INVENTORY: stock + stock[:1], PRODUCTS: prices}, {INVENTORY: [(71, 8, 4, 10, None)], PRODUCTS: [(8, "Shelf", None, Decimal("1.50"), True, None)]})
+    assert rows(history.stock_movement_ledger(spark, data), "offset", "product_id", "delta", "price", "value") == [
+        (1, 8, 5, Decimal("1.50"), Decimal("7.50")), (2, 8, -4, Decimal("2.00"), Decimal("-8.00")), (3, 8, 1, Decimal("3.00"), Decimal("3.00")),
+        (4, 8, -12, None, None), (5, 99, 2, None, None)]
