@@ -4,7 +4,9 @@ A fingerprint keeps, for each of 64 bits, what most shingle hashes say, so
 texts that share most shingles differ in few bits.  Fingerprints that differ
 in at most `distance` bits agree in full on some `distance` of `2 * distance`
 blocks of bits.  They meet in the bucket of those blocks, where the bits are
-compared.
+compared.  The values of a large bucket are dealt again by further blocks of
+their other bits; 16 bits are then left to differ, so no bucket grows beyond
+65,536 fingerprints, whatever share of the documents are near-copies.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replicant.llm.blocks import map_texts, one_batch
@@ -26,6 +28,8 @@ from replicant.plans.scratch import scratch_dir
 SEED = 42
 COUNTED = 1 << 16  # hashes whose bits are counted at a time
 SPLIT_ABOVE = 256  # fingerprints in a bucket that are compared without finer blocks
+DEAL_ABOVE = 4096  # fingerprints in a bucket that one task splits by itself
+DEALT = -1  # in place of a mask's number in buckets that need no further split
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -85,7 +89,7 @@ def finer_masks(block: int, distance: int) -> list[int]:
 def bucket_links(keys: np.ndarray, values: np.ndarray, blocks: np.ndarray | None, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of positions that connect close values with equal keys; keys are sorted.
 
-    blocks tells which mask made each key; large buckets are then split by finer masks.
+    blocks tells which mask made each key, or DEALT; large buckets of a mask are split by finer masks.
     """
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     sizes = np.diff(np.append(starts, len(keys)))
@@ -94,7 +98,7 @@ def bucket_links(keys: np.ndarray, values: np.ndarray, blocks: np.ndarray | None
     yield pairs, pairs + 1
     for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist(), strict=True):
         own = values[start : start + size]
-        if size > SPLIT_ABOVE and blocks is not None:
+        if size > SPLIT_ABOVE and blocks is not None and blocks[start] != DEALT:
             for mask in finer_masks(int(blocks[start]), distance):
                 order = np.argsort(own & np.uint64(mask), kind="stable")
                 for a, b in bucket_links((own & np.uint64(mask))[order], own[order], None, distance):
@@ -104,15 +108,37 @@ def bucket_links(keys: np.ndarray, values: np.ndarray, blocks: np.ndarray | None
                 yield np.full(len(others), start + root), start + others
 
 
-def close_links(distinct: DataFrame, distance: int) -> DataFrame:
-    """Links (a, b) that connect all documents whose fingerprints differ in at most `distance` bits.
+def bit_mask(mask: int) -> Column:
+    """A mask of 64 bits as a long."""
+    return F.lit(mask - (1 << 64) if mask >> 63 else mask)
+
+
+def buckets_of(distinct: DataFrame, distance: int, folder: str) -> DataFrame:
+    """bucket, block, doc and bits: each fingerprint once for every bucket in which it may meet close ones.
 
-    distinct has columns doc and bits, no fingerprint twice.
+    Buckets are counted first, which shuffles one number per bucket and map
+    task, so that large ones are split before their rows are brought together.
     """
     masks = block_masks(distance)
-    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
-    keyed = distinct.select("doc", "bits", F.posexplode(F.array(*[F.col("bits").bitwiseAND(F.lit(mask)) for mask in signed])).alias("block", "shared"))
-    buckets = keyed.select(F.xxhash64("block", "shared").alias("bucket"), "block", "doc", "bits").repartition("bucket").sortWithinPartitions("bucket")
+    shared = F.posexplode(F.array(*[F.col("bits").bitwiseAND(bit_mask(mask)) for mask in masks])).alias("block", "shared")
+    keyed = distinct.select("doc", "bits", shared).withColumn("bucket", F.xxhash64("block", "shared")).drop("shared")
+    keyed.groupBy("bucket").count().filter(F.col("count") > DEAL_ABOVE).select("bucket").write.parquet(folder)
+    large = distinct.sparkSession.read.schema("bucket long").parquet(folder).withColumn("large", F.lit(True))
+    finer = F.get(F.array(*[F.array(*map(bit_mask, finer_masks(block, distance))) for block in range(len(masks))]), "block")
+    dealt = F.transform(finer, lambda mask: F.xxhash64("block", mask, F.col("bits").bitwiseAND(mask)))
+    return keyed.join(large, "bucket", "left").select(
+        F.explode(F.when(F.col("large"), dealt).otherwise(F.array("bucket"))).alias("bucket"),
+        F.when(F.col("large"), DEALT).otherwise(F.col("block")).alias("block"), "doc", "bits",
+    )
+
+
+def close_links(distinct: DataFrame, distance: int, folder: str) -> DataFrame:
+    """Links (a, b) that connect all documents whose fingerprints differ in at most `distance` bits.
+
+    distinct has columns doc and bits, no fingerprint twice.  The names of
+    large buckets are kept in the given new folder.
+    """
+    buckets = buckets_of(distinct, distance, folder).repartition("bucket").sortWithinPartitions("bucket")
 
     def links(rows: pa.RecordBatch) -> pa.RecordBatch:
         bucket, block, doc, bits = (column.to_numpy() for column in rows.columns)
@@ -156,7 +182,7 @@ def near_copy_groups(docs: DataFrame, shingle: int = 3, distance: int = 3, key:
     found = spark.read.parquet(f"{folder}/documents")
     found.groupBy("bits").agg(F.min(key).cast("long").alias("doc")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
-    linked_docs = components(close_links(distinct.filter("doc IS NOT NULL"), distance), f"{folder}/links")
+    linked_docs = components(close_links(distinct.filter("doc IS NOT NULL"), distance, f"{folder}/large"), f"{folder}/links")
     distinct.join(linked_docs, F.col("doc") == F.col("node"), "left").select("bits", F.coalesce("component", "doc").alias("component")).write.parquet(f"{folder}/groups")
     return found.join(spark.read.parquet(f"{folder}/groups"), "bits").select(key, "bits", "component")
 
