@@ -324,3 +324,6 @@ FROM everything WHERE error_type IS NOT NULL"""
 DEAD_LETTERS_READ_BACK = _with(INVENTORY, """SELECT raw_value AS raw_payload, topic AS source_topic, "partition", "offset",
   date_trunc('millisecond', "timestamp") AS "timestamp", error_type, 'Record failed validation' AS error_message
   FROM classified WHERE error_type IS NOT NULL""")
+
+STOCK_BY_CATEGORY = _with_all("""SELECT category, CAST(count(*) AS BIGINT) AS live_rows, CAST(sum(quantity) AS BIGINT) AS total_quantity
+FROM i_replica LEFT JOIN p_replica USING (product_id) GROUP BY category""")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 
 from replicant.entity import Entity
-from replicant.operators.changes import flatten
+from replicant.operators.changes import dump_changes, flatten
 from replicant.operators.deadletters import dead_letters
 from replicant.operators.validate import classify, invalid, valid
 from replicant.plans import tables
@@ -24,8 +24,8 @@ from replicant.presets import ENTITIES, INVENTORY, PRODUCTS, WAREHOUSES
 from replicant.sinks import dead_letters as dl_sink
 from replicant.sinks import parquet_replica
 from replicant.sources.envelope import decode_envelope
-from replicant.sources.logs import land_slice, stored_log, time_bounds
-from replicant.streaming import monitor
+from replicant.sources.logs import dump_schema, land_slice, stored_log, time_bounds
+from replicant.streaming import monitor, stock
 from replicant.streaming import replicate as rep
 
 LANDING_SLICES = 4
@@ -220,3 +220,29 @@ def changes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_rate_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming share of rejected records per topic and hour of arrival."""
     return _view(spark, data_dir, monitor.reject_share_per_hour, ["topic", "window_start"], "dead-letter-rate")
+
+
+def stock_by_category(spark: SparkSession, data_dir: str, slices: int = 0) -> DataFrame:
+    """Live inventory rows and units in stock per product category, kept by streams over both logs.
+
+    The exports are streamed too, as changes ahead of every logged one.  With
+    slices, the logs are first dealt to that many runs on one checkpoint.
+    """
+    root = scratch_dir(spark, "stock-by-category")
+
+    def changes(entity: Entity, source: str) -> DataFrame:
+        export = spark.readStream.schema(dump_schema(entity)).parquet(stored_log(tables.dump_path(data_dir, entity)))
+        return dump_changes(export, entity).unionByName(flatten(valid(rep.classified_stream(spark, entity, source)), entity))
+
+    def run(sources: dict[str, str]) -> None:
+        inventory, products = (changes(e, sources[e.topic]) for e in (INVENTORY, PRODUCTS))
+        rep.await_all(spark, [stock.start_moves(inventory, f"{root}/moves", f"{root}/checkpoints/moves")])
+        totals = stock.category_moves(products, stock.read_moves(spark, f"{root}/moves"))
+        rep.await_all(spark, [stock.start_totals(totals, f"{root}/totals", f"{root}/checkpoints/totals")])
+
+    logs = _logs(spark, data_dir, [INVENTORY, PRODUCTS])
+    if slices:
+        replay(spark, logs, root, lambda i: run({topic: f"{root}/landing/{topic}" for topic in logs}), slices)
+    else:
+        run({e.topic: source_of(data_dir, e) for e in (INVENTORY, PRODUCTS)})
+    return stock.read_totals(spark, f"{root}/totals")

@@ -55,6 +55,7 @@ CASES = [
     (streams.batch_backfill, sql.ENTITY_SUMMARY),
     (streams.changes_per_hour, sql.CHANGES_PER_HOUR),
     (streams.dead_letter_rate_per_hour, sql.DEAD_LETTER_RATE_PER_HOUR),
+    (streams.stock_by_category, sql.STOCK_BY_CATEGORY),
     (streams.stream_dead_letters, sql.STREAMED_DEAD_LETTERS),
     (records.read_back_inventory_dead_letters, sql.DEAD_LETTERS_READ_BACK),
     (lambda s, d: pipeline.replica(s, d, INVENTORY), sql.INVENTORY_REPLICA),

@@ -119,3 +119,28 @@ def test_an_earlier_failure_ends_the_other_queries(spark, tmp_path):
     with pytest.raises(StreamingQueryException):
         await_all(spark, [going, failed])
     assert not going.isActive
+
+
+def test_category_totals_do_not_depend_on_how_the_logs_are_cut(spark, small):
+    whole = streams.stock_by_category(spark, small)
+    assert whole.count() > 1
+    assert same_rows(streams.stock_by_category(spark, small, slices=3), whole)
+
+
+def test_units_follow_products_that_change_category_or_vanish(spark, tmp_path):
+    from replicant.streaming import stock
+    from replicant.streaming.replicate import await_all
+    item, product = "op string, inventory_id long, product_id long, quantity int, partition int, offset long", "op string, product_id long, category string, partition int, offset long"
+    runs = [  # inventory changes, product changes, totals after both
+        ([("r", 1, 8, 5, None, -1), ("r", 1, 8, 5, None, -1), ("r", 2, 9, 3, None, -1)], [("r", 8, "a", None, -1), ("r", 9, "A ", None, -1)], {("a", 1, 5), ("A ", 1, 3)}),
+        ([], [("u", 8, "b", 0, 4), ("u", 8, "late", 0, 3)], {("b", 1, 5), ("A ", 1, 3)}),
+        ([("u", 1, 9, 7, 0, 2), ("u", 1, 9, 6, 0, 1), ("c", 3, 77, 0, 0, 3)], [], {("A ", 2, 10), (None, 1, 0)}),
+        ([("d", 2, None, None, 0, 4)], [("d", 9, None, 0, 9)], {(None, 2, 7)}),
+    ]
+    for items, products, want in runs:
+        spark.createDataFrame(items, item).write.mode("append").parquet(str(tmp_path / "items"))
+        spark.createDataFrame(products, product).write.mode("append").parquet(str(tmp_path / "products"))
+        await_all(spark, [stock.start_moves(spark.readStream.schema(item).parquet(str(tmp_path / "items")), str(tmp_path / "moves"), str(tmp_path / "state1"))])
+        totals = stock.category_moves(spark.readStream.schema(product).parquet(str(tmp_path / "products")), stock.read_moves(spark, str(tmp_path / "moves")))
+        await_all(spark, [stock.start_totals(totals, str(tmp_path / "totals"), str(tmp_path / "state2"))])
+        assert set(map(tuple, stock.read_totals(spark, str(tmp_path / "totals")).collect())) == want
