@@ -24,7 +24,10 @@ def reject_unsound(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leaves out all but the document of the smallest id in each group of near-copies."""
+    """Leaves out all but the document of the smallest id in each group of near-copies.
+
+    Rows that repeat an id are one document and stay together; rows without an id stay.
+    """
     groups = near_copy_groups(docs)
     return docs.join(groups.filter("doc_id <> component").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
