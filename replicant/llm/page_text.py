@@ -22,7 +22,10 @@ MARKUP = re.compile(
     re.S,
 )
 SPACE = re.compile(r"[ \t\n\r\f]+")
-UNSHOWN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*["']?[^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""", re.A)
+# Only attributes that hold one of these words can hide an element.
+MAY_HIDE = re.compile("hidden|style", re.I)
+DECLARED = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup, and elements that are not shown.
@@ -45,6 +48,20 @@ P_BOUNDS = CELL | {"table", "caption", "button", "template"}
 WIDEST = 40
 
 
+def named(attributes: str) -> dict[str, str]:
+    """Values by name of a tag's attributes; the first of a name counts."""
+    return {name.lower(): unescape(a or b or c) for name, a, b, c in reversed(ATTRIBUTE.findall(attributes))}
+
+
+def hides(attributes: str) -> bool:
+    """Whether attributes keep an element from being shown; a display that is declared overrides `hidden`."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values = named(attributes)
+    style = dict(DECLARED.findall(values.get("style", "").lower()))
+    return style.get("display", "none" if "hidden" in values else "") == "none" or style.get("visibility") == "hidden"
+
+
 def tree(html: str) -> list:
     """The elements of a page, each a tag and its children: texts and elements."""
     root = ["html", []]
@@ -89,7 +106,7 @@ def tree(html: str) -> list:
             close_nearest({"p"}, P_BOUNDS)
         if tag in ENDS:
             close_nearest(*ENDS[tag])
-        shown = tag not in HIDDEN and not (attributes and UNSHOWN.search(attributes))
+        shown = tag not in HIDDEN and not hides(attributes)
         element = [tag if shown else "unshown", []]
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*/?>?", re.I).search(html, at)

@@ -19,6 +19,13 @@ def test_page_text_follows_layout():
         "Fish & chips\n\nOne two\nthree\n\nNext bold\n\n- a\n- b\n  1. x\n  2. y\n- c\n\nName       Qty\nApple pie  3\n\nafter\n\na\n  b\n\nend link")
 
 
+def test_only_attributes_hide_elements():
+    page = """<a title="Ten hidden gems">a</a> <b class="col hidden md:block">b</b> <i aria-label='show hidden files'>c</i> <u data-style="display:none">d</u>
+    <s title="style=display:none">e</s> <b hidden style="display: inline">f</b>
+    <b HIDDEN>1</b><b id=x hidden="">2</b><b class="a" style="color: red; Display : none">3</b><b style=visibility:hidden>4</b><b hidden/>5</b>"""
+    assert page_text.page_text(page) == "a b c d e f"
+
+
 def test_odd_pages_give_a_defined_text(spark):
     pages = [None, "", "no markup < at > all", "<p", "<div>" * 20_000 + "deep", "<table><td>x", "</p></b>y", "<!-- open"]
     rows = spark.createDataFrame([(i, html, "t") for i, html in enumerate(pages)], "page_id long, html string, text string")
