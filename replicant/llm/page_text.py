@@ -31,6 +31,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 # Elements whose content is not markup, and elements that are not shown.
 RAW = set("script style textarea title noscript iframe noembed noframes xmp".split())
 HIDDEN = set("head script style title template noscript iframe noembed noframes datalist object audio video canvas svg math".split())
+# What may stand in a head; any other tag or text ends it.
+HEAD = set("base link meta title style script noscript template".split())
 # Blocks with an empty line around them, and blocks that only start a new line.
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = APART | set(
@@ -87,7 +89,10 @@ def tree(html: str) -> list:
         match = MARKUP.search(html, at)
         start = match.start() if match else len(html)
         if start > at:
-            stack[-1][1].append(unescape(html[at:start]))
+            text = unescape(html[at:start])
+            if stack[-1][0] == "head" and SPACE.sub("", text):
+                close(len(stack) - 1)
+            stack[-1][1].append(text)
         if not match:
             break
         at = match.end()
@@ -102,6 +107,8 @@ def tree(html: str) -> list:
         tag, attributes = (match[2] or match[4] or "").lower(), match[3] or match[5] or ""
         if not tag:
             continue
+        if tag == "body" or stack[-1][0] == "head" and tag not in HEAD:
+            close_nearest({"head"}, set())
         if tag in BLOCKS:
             close_nearest({"p"}, P_BOUNDS)
         if tag in ENDS:
@@ -113,8 +120,6 @@ def tree(html: str) -> list:
             if shown:
                 element[1].append(unescape(html[at : end.start() if end else len(html)]))
             at = end.end() if end else len(html)
-        elif tag == "body" and open_tags.get("head"):
-            close_nearest({"head"}, set())
         if shown or tag not in RAW:
             stack[-1][1].append(element)
         if tag not in VOID and tag not in RAW:

@@ -26,6 +26,12 @@ def test_only_attributes_hide_elements():
     assert page_text.page_text(page) == "a b c d e f"
 
 
+def test_heads_end_without_a_tag():
+    head = "<html><head> <meta charset=utf-8><title>T</title><template><p>no</template><style>p{}</style>\n"
+    for rest in ("<h1>Hello</h1><p>text", "Hello<p>text", "</head><p>Hello<p>text", "<body><p>Hello<p>text", "<b>Hello</b><p>text"):
+        assert page_text.page_text(head + rest) == "Hello\n\ntext"
+
+
 def test_odd_pages_give_a_defined_text(spark):
     pages = [None, "", "no markup < at > all", "<p", "<div>" * 20_000 + "deep", "<table><td>x", "</p></b>y", "<!-- open"]
     rows = spark.createDataFrame([(i, html, "t") for i, html in enumerate(pages)], "page_id long, html string, text string")
