@@ -24,13 +24,24 @@ MARKUP = re.compile(
 SPACE = re.compile(r"[ \t\n\r\f]+")
 ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""", re.A)
 # Only attributes that hold one of these words can hide an element.
-MAY_HIDE = re.compile("hidden|style", re.I)
+MAY_HIDE = re.compile("hidden|style|display", re.I)
 DECLARED = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup, and elements that are not shown.
 RAW = set("script style textarea title noscript iframe noembed noframes xmp".split())
-HIDDEN = set("head script style title template noscript iframe noembed noframes datalist object audio video canvas svg math".split())
+HIDDEN = set("head script style title template noscript iframe noembed noframes datalist object audio video canvas".split())
+# Formulas and drawings have rules of their own.  By the rules around it and its tag, an element's content follows
+# those of HTML, of a formula, of a drawing, where text is not shown, or of a drawing's label, where it is.
+RULES = {("svg", "text"): "label", ("svg", "foreignobject"): "html"} | {("math", tag): "html" for tag in ("mi", "mn", "mo", "ms", "mtext")}
+UNDRAWN = set("defs symbol clippath mask pattern marker desc metadata annotation annotation-xml mphantom".split())
+# Parts of these stand apart: 1 over 2 is not 12.
+PARTED = set("mfrac mtable mtr munderover msubsup".split())
+# These tags end an open formula or drawing.
+LEAVES = set(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small span "
+    "strong strike sub sup table tt u ul var".split()
+)
 # What may stand in a head; any other tag or text ends it.
 HEAD = set("base link meta title style script noscript template".split())
 # Blocks with an empty line around them, and blocks that only start a new line.
@@ -55,22 +66,26 @@ def named(attributes: str) -> dict[str, str]:
     return {name.lower(): unescape(a or b or c) for name, a, b, c in reversed(ATTRIBUTE.findall(attributes))}
 
 
-def hides(attributes: str) -> bool:
-    """Whether attributes keep an element from being shown; a display that is declared overrides `hidden`."""
+def hides(attributes: str, drawn: bool = False) -> bool:
+    """Whether attributes keep an element from being shown; a display that is declared overrides `hidden`.
+
+    Elements of drawings may declare both properties as attributes too.
+    """
     if not MAY_HIDE.search(attributes):
         return False
     values = named(attributes)
-    style = dict(DECLARED.findall(values.get("style", "").lower()))
+    style = {name: values[name].strip().lower() for name in ("display", "visibility") if drawn and name in values}
+    style |= DECLARED.findall(values.get("style", "").lower())
     return style.get("display", "none" if "hidden" in values else "") == "none" or style.get("visibility") == "hidden"
 
 
 def tree(html: str) -> list:
     """The elements of a page, each a tag and its children: texts and elements."""
     root = ["html", []]
-    stack, open_tags, at = [root], {}, 0
+    stack, open_tags, at = [(*root, "html")], {}, 0  # tag, children and the rules for them
 
     def close(depth: int) -> None:
-        for tag, _ in stack[depth:]:
+        for tag, _, _ in stack[depth:]:
             open_tags[tag] -= 1
         del stack[depth:]
 
@@ -79,20 +94,24 @@ def tree(html: str) -> list:
         if not any(open_tags.get(tag) for tag in tags):
             return
         depth, found = len(stack) - 1, 0
-        while depth and stack[depth][0] not in bounds:
+        while depth and stack[depth][0] not in bounds and stack[depth][0] != "foreignobject":
             found = depth if stack[depth][0] in tags else found
             depth -= 1
         if found:
             close(found)
 
+    def write(text: str) -> None:
+        if stack[-1][0] == "head" and SPACE.sub("", text):
+            close(len(stack) - 1)
+        _, children, rules = stack[-1]
+        if rules in ("html", "label") or rules == "math" and SPACE.sub("", text):
+            children.append(text)
+
     while at < len(html):
         match = MARKUP.search(html, at)
         start = match.start() if match else len(html)
         if start > at:
-            text = unescape(html[at:start])
-            if stack[-1][0] == "head" and SPACE.sub("", text):
-                close(len(stack) - 1)
-            stack[-1][1].append(text)
+            write(unescape(html[at:start]))
         if not match:
             break
         at = match.end()
@@ -106,24 +125,40 @@ def tree(html: str) -> list:
             continue
         tag, attributes = (match[2] or match[4] or "").lower(), match[3] or match[5] or ""
         if not tag:
+            if stack[-1][2] != "html" and html.startswith("<![CDATA[", start):
+                end = html.find("]]>", start)
+                at = end + 3 if end >= 0 else len(html)
+                write(html[start + 9 : end if end >= 0 else at])
             continue
+        while stack[-1][2] != "html" and tag in LEAVES:
+            close(len(stack) - 1)
         if tag == "body" or stack[-1][0] == "head" and tag not in HEAD:
             close_nearest({"head"}, set())
         if tag in BLOCKS:
             close_nearest({"p"}, P_BOUNDS)
         if tag in ENDS:
             close_nearest(*ENDS[tag])
-        shown = tag not in HIDDEN and not hides(attributes)
+        parent, siblings, around = stack[-1]
+        rules = tag if tag in ("svg", "math") else RULES.get((around, tag), around)
+        shown = tag not in HIDDEN and not hides(attributes, rules in ("svg", "label"))
+        if around != "html":
+            # A switch shows the first of its elements.
+            shown = shown and tag not in UNDRAWN and not (parent == "switch" and siblings)
         element = [tag if shown else "unshown", []]
+        if attributes.endswith("/") and (around, rules) != ("html", "html"):
+            siblings.append(element)
+            continue
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*/?>?", re.I).search(html, at)
             if shown:
                 element[1].append(unescape(html[at : end.start() if end else len(html)]))
             at = end.end() if end else len(html)
-        if shown or tag not in RAW:
-            stack[-1][1].append(element)
+        if around == "svg" != rules or around == "math" and parent in PARTED or tag == "tspan" and named(attributes).keys() & {"x", "y"}:
+            siblings += [" ", element, " "]
+        elif shown or tag not in RAW:
+            siblings.append(element)
         if tag not in VOID and tag not in RAW:
-            stack.append([tag, element[1] if shown else []])
+            stack.append((tag, element[1] if shown else [], rules))
             open_tags[tag] = open_tags.get(tag, 0) + 1
     return root
 

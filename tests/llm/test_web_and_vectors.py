@@ -32,6 +32,20 @@ def test_heads_end_without_a_tag():
         assert page_text.page_text(head + rest) == "Hello\n\ntext"
 
 
+def test_formulas_and_labels_of_drawings_are_shown():
+    pages = {
+        '<p><svg class="i"/> Download</p>': "Download",
+        "<p>So <math><semantics><mrow><mi>E</mi>\n<mo>=</mo>\n<mi>m</mi></mrow><annotation>E=m</annotation></semantics></math> holds": "So E=m holds",
+        "<math><mfrac><mn>1</mn><mn>2</mn></mfrac><mspace/><mtext>of <b>all</b></mtext></math>!": "1 2 of all!",
+        "<svg><title>no</title><defs><text>no</text></defs>no<path d='M0'/><g><text>Inlet</text><text x=9>Pump</text></g><text display=none>no</text></svg>": "Inlet Pump",
+        "<svg><text><tspan x=0>two</tspan><tspan x=0>lines</tspan><![CDATA[ <3]]></text></svg>": "two lines <3",
+        "<p>a<svg><foreignObject><div>box</div></foreignObject><desc>no</desc></svg>b": "a\nbox\nb",
+        "<svg><switch><text>one</text><text>other</text></switch></svg>": "one",
+        "<svg><path><p>never closed": "never closed",
+    }
+    assert {html: page_text.page_text(html) for html in pages} == pages
+
+
 def test_odd_pages_give_a_defined_text(spark):
     pages = [None, "", "no markup < at > all", "<p", "<div>" * 20_000 + "deep", "<table><td>x", "</p></b>y", "<!-- open"]
     rows = spark.createDataFrame([(i, html, "t") for i, html in enumerate(pages)], "page_id long, html string, text string")
