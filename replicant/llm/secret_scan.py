@@ -1,8 +1,8 @@
 """Finds credentials in texts by their form and by their randomness.
 
 Three forms are secrets wherever they stand: assignments to a telling name,
-access keys and long hexadecimal strings.  Any other long unbroken string is
-tested.  Its encoding is the narrowest alphabet that holds it.  A battery asks
+access keys and long hexadecimal strings.  Any other unbroken string that is
+long enough to be told from text is tested.  Its encoding is the narrowest alphabet that holds it.  A battery asks
 whether it could be uniformly random in that encoding: a chi-squared test of
 its symbols, a runs test and a test of serial correlation.  Strings that pass
 are weighed against ordinary text, which yields a p-value that shrinks with
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,8 @@ from replicant.llm.blocks import map_texts
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-UNBROKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
+# Random letters and digits weigh about exp(-0.9) a character against text, so 8 are the fewest that usually get below FALSE_FINDS.
+UNBROKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{8,}")
 KINDS = ("assign", "access", "hex", "random")
 
 LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -36,9 +38,19 @@ ENCODINGS = [
 # Letters from the most to the least frequent in European text, and their share of it in percent.
 BY_USE = "etaoinsrhldcumfpgwybvkxjqz"
 SHARES = [12.0, 9.1, 8.1, 7.7, 7.3, 7.0, 6.3, 6.0, 5.9, 4.0, 4.3, 2.7, 2.9, 2.6, 2.3, 1.8, 2.0, 2.1, 2.1, 1.5, 1.1, 0.7, 0.2, 0.1, 0.1, 0.1]
-# Log-probability of a character of an unbroken string in ordinary text: mostly small letters, some capitals, digits and signs.
+# Rough log-frequency of a character in unbroken strings of ordinary text, which orders the symbols of an encoding.
 TEXT = {c: math.log(0.9 * share / 100) for c, share in zip(BY_USE, SHARES, strict=True)}
 TEXT |= {c.upper(): math.log(0.1 * math.exp(p)) for c, p in list(TEXT.items())} | {c: math.log(0.01) for c in DIGITS + "+/_-"}
+# Ordinary text keeps to its kind of character: small letter, capital, further capital, digit or sign.  Chances of the next
+# kind, by the last one, are rounded from licence texts and program sources, with room for what those lack.
+SMALL, CAPITAL, CAPITALS, DIGIT, SIGN = range(5)
+KIND = dict.fromkeys(LOWER, SMALL) | dict.fromkeys(LOWER.upper(), CAPITAL) | dict.fromkeys(DIGITS, DIGIT) | dict.fromkeys("+/_-", SIGN)
+FIRST = [0.55, 0.37, 0, 0.05, 0.03]
+NEXT = [[0.94, 0.02, 0, 0.01, 0.03], [0.58, 0, 0.38, 0.02, 0.02], [0.03, 0, 0.93, 0.01, 0.03], [0.05, 0.05, 0, 0.7, 0.2], [0.45, 0.2, 0, 0.15, 0.2]]
+# Chance of a character among its kind, and the chance that it repeats an earlier one of the string instead.
+AMONG = {c: share / sum(SHARES) for c, share in zip(BY_USE, SHARES, strict=True)}
+AMONG |= {c.upper(): share for c, share in AMONG.items()} | dict.fromkeys(DIGITS, 1 / 10) | dict.fromkeys("+/_-", 1 / 4)
+REPEATS = 0.1
 # The battery rejects randomness below this p-value; finds are false at most at this rate.
 NOT_RANDOM = 0.001
 FALSE_FINDS = 0.001
@@ -70,6 +82,23 @@ def battery(symbols: list[int], size: int) -> float:
     return min(1.0, 3 * min(tails))
 
 
+def text_log_chance(string: str) -> float:
+    """Log-probability of an unbroken string in ordinary text."""
+    total, chances, last = 0.0, FIRST, None
+    seen, of_kind = {}, [0] * 5
+    for c in string:
+        kind = KIND[c]
+        own = AMONG[c]
+        if of_kind[kind]:
+            own += REPEATS * (seen.get(c, 0) / of_kind[kind] - own)
+        seen[c] = seen.get(c, 0) + 1
+        of_kind[kind] += 1
+        last = CAPITALS if kind == CAPITAL and last in (CAPITAL, CAPITALS) else kind
+        total += math.log(chances[last] * own)
+        chances = NEXT[last]
+    return total
+
+
 def text_p_value(string: str) -> float:
     """Bound on the chance that ordinary text looks at least as random as a string; 1 if it is surely not random.
 
@@ -79,16 +108,26 @@ def text_p_value(string: str) -> float:
     encoding = next(alphabet for alphabet in ENCODINGS if not set(string) - set(alphabet))
     if string.isdigit():
         return 1.0  # plain numbers are no secrets
+    p = math.exp(min(0.0, text_log_chance(string) + len(string) * math.log(len(encoding))))
+    if p > FALSE_FINDS:
+        return p  # never found, whatever the battery says
     ordered = sorted(encoding, key=lambda c: -TEXT[c])
-    if battery([ordered.index(c) for c in string], len(ordered)) < NOT_RANDOM:
-        return 1.0
-    return math.exp(min(0.0, sum(TEXT[c] for c in string) + len(string) * math.log(len(encoding))))
+    return 1.0 if battery([ordered.index(c) for c in string], len(ordered)) < NOT_RANDOM else p
+
+
+# Words come again and again; long strings do not, and would fill the memory.
+word_p_value = lru_cache(1 << 16)(text_p_value)
 
 
 def random_strings(text: str) -> list[tuple[int, int]]:
     """Spans of unbroken strings that are too random for text, at the bounded rate of false finds."""
-    tested = sorted((text_p_value(match.group()), *match.span()) for match in UNBROKEN.finditer(text))
-    found = max((i for i, (p, _, _) in enumerate(tested, 1) if p <= FALSE_FINDS * i / len(tested)), default=0)
+    strings = UNBROKEN.findall(text)
+    chances = {string: (word_p_value if len(string) <= 32 else text_p_value)(string) for string in set(strings)}
+    chances = {string: p for string, p in chances.items() if p <= FALSE_FINDS}
+    if not chances:
+        return []
+    tested = sorted((chances[match[0]], *match.span()) for match in UNBROKEN.finditer(text) if match[0] in chances)
+    found = max((i for i, (p, _, _) in enumerate(tested, 1) if p <= FALSE_FINDS * i / len(strings)), default=0)
     return [(start, end) for _, start, end in tested[:found]]
 
 
