@@ -82,8 +82,11 @@ def with_neighbours(df: DataFrame, key: str, columns: list[str], previous: bool
 
 def with_prior_max(df: DataFrame, key: str, column: str, alias: str,
                    bucket_width: int = DEFAULT_BUCKET_WIDTH, distinct_positions: bool = True) -> DataFrame:
-    """Add ``alias``: the greatest ``column`` over the key's earlier positions (NULL if none)."""
-    w = Window.partitionBy(key, "_b").orderBy(*_order()).rowsBetween(Window.unboundedPreceding, -1)
+    """Add ``alias``: the greatest ``column`` over the key's lower offsets (NULL if none).
+
+    Equal offsets in other partitions do not count as earlier.
+    """
+    w = Window.partitionBy(key, "_b").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     base = bucketed(df, key, bucket_width, distinct_positions).withColumn("_in_max", F.max(column).over(w))
     per_bucket = base.groupBy(key, "_b").agg(F.max(column).alias("_bucket_max"))
     wb = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

@@ -19,7 +19,9 @@ from replicant.plans.scratch import scratch_dir
 from replicant.presets import CONSTRAINT_VIOLATION, ENTITIES, INVENTORY, PRODUCTS, WAREHOUSES
 from replicant.sinks import dead_letters as dl_sink
 from replicant.sources.envelope import decode_envelope
-from replicant.streaming.replicate import BatchWriter, Layout
+from replicant.sources.logs import stored_log
+from replicant.streaming.freshness import read_figures
+from replicant.streaming.replicate import Layout, await_all, start
 
 
 def decode_inventory_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,22 +49,15 @@ def validate_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select("topic", "partition", "offset", "op", "inventory_id", "error_type")
 
 
-def _per_topic_counts(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    c = pipeline.classified(spark, data_dir, entity)
-    return c.groupBy("topic").agg(
-        F.count(F.lit(1)).cast("bigint").alias("records"),
-        F.count_if(F.col("error_type").isNull()).cast("bigint").alias("valid"),
-        F.count_if(F.col("error_type").isNotNull()).cast("bigint").alias("invalid"),
-    )
-
-
 def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feeds valid records to the replicas and invalid ones to the dead letters; returns both counts per topic."""
-    layout, parts = Layout(scratch_dir(spark, "route-events")), []
-    for e in ENTITIES.values():
-        BatchWriter(e, layout).write(pipeline.classified(spark, data_dir, e), 1)
-        parts.append(_per_topic_counts(spark, data_dir, e))
-    return reduce(DataFrame.unionByName, parts)
+    """Feeds valid records to the replicas and invalid ones to the dead letters; returns both counts per topic.
+
+    The counts are the figures that the replication leaves of each batch, so every log is read once.
+    """
+    layout = Layout(scratch_dir(spark, "route-events"))
+    await_all(spark, [start(spark, e, stored_log(tables.log_path(data_dir, e)), layout) for e in ENTITIES.values()])
+    figures = reduce(DataFrame.unionByName, [read_figures(spark, layout.figures(e)) for e in ENTITIES.values()])
+    return figures.groupBy("topic").agg(F.sum("records").alias("records"), F.sum("valid").alias("valid"), F.sum(F.col("records") - F.col("valid")).alias("invalid"))
 
 
 def flatten_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from replicant.sinks import parquet_replica
 from replicant.sources.envelope import decode_envelope
 from replicant.streaming import replicate as rep
 
-# The replica folder of redriven changes; no stream gets this far, and a second run replaces it.
+# The replica folder of redriven changes; no stream gets this far.  The letters hold all that earlier runs applied.
 REDRIVE_BATCH = 1 << 62
 
 

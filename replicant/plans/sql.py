@@ -288,8 +288,8 @@ FROM s GROUP BY inventory_id HAVING count(*) FILTER (WHERE op <> 'd' AND prev_op
 STALE_OVERWRITES = _with(INVENTORY, """, u AS (
   SELECT DISTINCT inventory_id, "partition", "offset", updated_at FROM flat WHERE op <> 'd' AND updated_at IS NOT NULL
 ), m AS (
-  SELECT *, max(updated_at) OVER (PARTITION BY inventory_id ORDER BY "offset", "partition"
-                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM u)
+  SELECT *, max(updated_at) OVER (PARTITION BY inventory_id ORDER BY "offset"
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM u)
 SELECT m.inventory_id, m."partition", m."offset", m.updated_at, m.prior_max,
   coalesce(l."offset" = m."offset" AND l."partition" = m."partition", false) AS is_latest
 FROM m LEFT JOIN latest l ON l.inventory_id = m.inventory_id WHERE m.updated_at < m.prior_max""")

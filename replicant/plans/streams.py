@@ -25,7 +25,7 @@ from replicant.sinks import dead_letters as dl_sink
 from replicant.sinks import parquet_replica
 from replicant.sources.envelope import decode_envelope
 from replicant.sources.logs import dump_schema, land_slice, stored_log, time_bounds
-from replicant.streaming import monitor, stock
+from replicant.streaming import freshness, monitor, stock
 from replicant.streaming import replicate as rep
 
 LANDING_SLICES = 4
@@ -153,6 +153,14 @@ def stream_resume(spark: SparkSession, data_dir: str, stop_in_slice: int = 1) ->
     return rep.read_replica(spark, INVENTORY, layout)
 
 
+def replica_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and hour of its log, how far the newest applied change lay behind the newest received record."""
+    layout = rep.Layout(scratch_dir(spark, "replica-freshness"))
+    rep.await_all(spark, [rep.start(spark, e, source_of(data_dir, e), layout) for e in ENTITIES.values()])
+    return reduce(DataFrame.unionByName, [
+        freshness.hourly_lag(freshness.read_figures(spark, layout.figures(e))).select(F.lit(e.name).alias("entity"), "*") for e in ENTITIES.values()])
+
+
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected record of the three logs appended to its table's dead-letter sink."""
     root = scratch_dir(spark, "stream-dead-letters")
@@ -176,13 +184,15 @@ def batch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill(spark: SparkSession, data_dir: str, layout: rep.Layout) -> None:
     """Batch form of the replication: the export as batch 0, the whole log as batch 1.
 
-    Uses the streaming job's batch writer unchanged; both folders are
-    overwritten, so a rerun gives the same tables.
+    Writes as the streaming job does.  Folders of earlier runs, compacted
+    ones too, are then no longer read, so a rerun gives the tables of its own
+    input.
     """
     for e in ENTITIES.values():
-        rep.bootstrap(tables.dump(spark, data_dir, e), e, layout)
+        export = rep.bootstrap(tables.dump(spark, data_dir, e), e, layout)
         classified = classify(decode_envelope(tables.log(spark, data_dir, e), e), e)
-        rep.BatchWriter(e, layout).write(classified, 1)
+        logged = rep.BatchWriter(e, layout).write(classified, 1)
+        parquet_replica.keep_only(spark, layout.replica(e), e, [export, logged])
 
 
 def parquet_replica_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +207,7 @@ def parquet_replica_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     day = F.to_date(F.to_utc_timestamp("timestamp", F.current_timezone()))
     batch = (F.datediff(day, F.lit("1970-01-01").cast("date")) + 1).cast("bigint")
     by_day = flatten(valid(classified).withColumn("batch_id", batch), INVENTORY, keep=("batch_id",))
-    by_day.write.mode("append").partitionBy("batch_id").parquet(root)
+    by_day.withColumn("version", F.lit(parquet_replica.new_version())).write.mode("append").partitionBy("batch_id", "version").parquet(root)
     parquet_replica.compact(spark, root, INVENTORY)
     return parquet_replica.read_latest(spark, root, INVENTORY)
 

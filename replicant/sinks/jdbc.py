@@ -15,10 +15,12 @@ into dead letters (CONSTRAINT_VIOLATION) before staging.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import Any, Callable
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,17 +82,28 @@ class JdbcTarget:
                 f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})")
 
 
+def _java_causes(error: BaseException) -> Iterator[Any]:
+    """The Java exception behind a Python one, then each one's cause; an executor's error comes wrapped in Spark's."""
+    found = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while found is not None:
+        yield found
+        found = found.getCause()
+
+
+def _sql_states(error: BaseException) -> Iterator[str | None]:
+    """SQL states of an error and of all that caused it; None for causes that are no SQL errors."""
+    cause: BaseException | None = error
+    while cause is not None:
+        yield getattr(cause, "sqlstate", None)
+        for java in _java_causes(cause):
+            with suppress(Py4JError, AttributeError):  # not an SQLException
+                yield java.getSQLState()
+        cause = cause.__cause__
+
+
 def is_connection_error(error: BaseException) -> bool:
-    """True for SQL connection failures (SQLSTATE class 08), however they surface."""
-    state = getattr(error, "sqlstate", None)
-    if state is None:
-        java = getattr(error, "java_exception", None)
-        if java is not None:
-            try:
-                state = java.getSQLState()
-            except Exception:
-                state = None
-    return bool(state) and str(state).startswith(CONNECTION_SQLSTATE_CLASS)
+    """True if a lost connection (SQLSTATE class 08) is the error or lies among its causes."""
+    return any((state or "").startswith(CONNECTION_SQLSTATE_CLASS) for state in _sql_states(error))
 
 
 def through_reconnects(unit: Callable[[], None], pauses: Sequence[float] = (2.0, 2.0), sleep: Callable[[float], None] = time.sleep) -> None:

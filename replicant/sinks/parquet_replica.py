@@ -7,10 +7,16 @@ matters: the current state is the latest change per key over all folders,
 deletes removed.  The export is batch 0 at offset -1, below every logged
 change.  Reads slow down as folders pile up; :func:`compact` writes one
 compacted folder in their stead and lists those that readers can now skip.
+
+Every write makes a new ``version=V`` folder inside its batch's folder, and
+the list names versions.  So a batch that is written again after a compaction
+counts again, with whatever it holds by then.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +26,12 @@ from replicant.entity import Entity
 from replicant.operators.changes import change_columns, dump_changes, latest_per_key
 
 SNAPSHOT_BATCH = 0
+# Where compacted folders go; no stream batch can own this id.
+COMPACTED_BATCH = -1
 
 
-def change_schema(entity: Entity, with_batch: bool = True) -> T.StructType:
-    ddl = ["op string", *[f"{f.name} {f.stored_type}" for f in entity.fields], "partition int", "offset bigint"]
-    if with_batch:
-        ddl.append("batch_id bigint")
+def change_schema(entity: Entity) -> T.StructType:
+    ddl = ["op string", *[f"{f.name} {f.stored_type}" for f in entity.fields], "partition int", "offset bigint", "batch_id bigint", "version string"]
     return T.StructType.fromDDL(",".join(ddl))
 
 
@@ -33,15 +39,22 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batch(changes: DataFrame, root: str, batch_id: int, entity: Entity, compact: bool = True) -> None:
-    """Write one batch's changes to its own folder; a rerun replaces only that folder."""
-    out = latest_per_key(changes, entity.key) if compact else changes
-    out.select(*change_columns(entity)).write.mode("overwrite").parquet(batch_path(root, batch_id))
+def new_version() -> str:
+    """A name that no earlier write has used."""
+    return f"v{uuid.uuid4().hex}"
+
 
+def write_batch(changes: DataFrame, root: str, batch_id: int, entity: Entity, mode: str = "overwrite") -> str:
+    """Write one batch's latest changes to its own folder, replacing only that folder; returns the new version."""
+    version = new_version()
+    out = latest_per_key(changes, entity.key).select(*change_columns(entity), F.lit(version).alias("version"))
+    out.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("version").parquet(batch_path(root, batch_id))
+    return version
 
-def write_snapshot(dump: DataFrame, root: str, entity: Entity) -> None:
+
+def write_snapshot(dump: DataFrame, root: str, entity: Entity) -> str:
     """The export as batch 0: its rows as op r changes at offset -1."""
-    write_batch(dump_changes(dump, entity), root, SNAPSHOT_BATCH, entity)
+    return write_batch(dump_changes(dump, entity), root, SNAPSHOT_BATCH, entity)
 
 
 def _superseded_path(root: str) -> str:
@@ -49,22 +62,33 @@ def _superseded_path(root: str) -> str:
     return f"{root.rstrip('/')}/_superseded"
 
 
-def superseded(spark: SparkSession, root: str) -> list[int]:
-    """Ids of the folders whose changes a compacted folder holds; one per folder, so the list is short."""
+def superseded(spark: SparkSession, root: str) -> list[str]:
+    """Versions that readers skip; one per replaced folder, so the list is short."""
     try:
-        rows = spark.read.schema("batch_id bigint").parquet(_superseded_path(root))
+        rows = spark.read.schema("version string").parquet(_superseded_path(root))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return []
-    return [row.batch_id for row in rows.distinct().collect()]
+    return [row.version for row in rows.distinct().collect()]
+
+
+def supersede(spark: SparkSession, root: str, old: list[str]) -> None:
+    """List versions that readers shall skip from now on."""
+    if old:
+        spark.createDataFrame([(v,) for v in old], "version string").coalesce(1).write.mode("append").parquet(_superseded_path(root))
 
 
 def read_changes(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
-    """All changes that are not also in a compacted folder; skipped folders are not scanned."""
+    """All changes of the versions in use; skipped folders are not scanned."""
     changes = spark.read.schema(change_schema(entity)).parquet(root)
     old = superseded(spark, root)
-    return changes.filter(~F.col("batch_id").isin(old)) if old else changes
+    return changes.filter(~F.col("version").isin(old)) if old else changes
+
+
+def versions(spark: SparkSession, root: str, entity: Entity) -> list[str]:
+    """The versions in use."""
+    return sorted(row.version for row in read_changes(spark, root, entity).select("version").distinct().collect())
 
 
 def read_latest(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
@@ -77,20 +101,22 @@ def read_current(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
     return read_latest(spark, root, entity).filter(F.col("op") != "d").select(*entity.field_names)
 
 
-def compact(spark: SparkSession, root: str, entity: Entity) -> list[int]:
-    """Write the latest change per key of all folders to a new one; returns the ids it replaces.
+def compact(spark: SparkSession, root: str, entity: Entity) -> list[str]:
+    """Write the latest change per key of all folders to a new one; returns the versions it replaces.
 
-    The new folder has a negative id, which no stream batch can own, so a
-    batch that runs again cannot overwrite it.  The replaced folders are
-    listed only after it is complete.  A stop in between leaves both, which
-    is harmless as the latest change per key wins.  Nothing is deleted:
-    the folders returned are no longer read and may be removed.
+    The replaced versions are listed only after the new one is complete.  A
+    stop in between leaves both, which is harmless as the latest change per
+    key wins.  Nothing is deleted: the folders of the versions returned are
+    no longer read and may be removed.
     """
-    changes = read_changes(spark, root, entity)
-    ids = sorted(row.batch_id for row in changes.select("batch_id").distinct().collect())
-    if not ids:
-        return []
-    latest = latest_per_key(changes.filter(F.col("batch_id").isin(ids)), entity.key)
-    latest.select(*change_columns(entity)).write.parquet(batch_path(root, min(0, *ids, *superseded(spark, root)) - 1))
-    spark.createDataFrame([(i,) for i in ids], "batch_id bigint").coalesce(1).write.mode("append").parquet(_superseded_path(root))
-    return ids
+    old = versions(spark, root, entity)
+    if old:
+        changes = read_changes(spark, root, entity).filter(F.col("version").isin(old))
+        write_batch(changes, root, COMPACTED_BATCH, entity, mode="append")
+        supersede(spark, root, old)
+    return old
+
+
+def keep_only(spark: SparkSession, root: str, entity: Entity, kept: list[str]) -> None:
+    """Leave only the given versions in use, as after a rebuild from the start."""
+    supersede(spark, root, [v for v in versions(spark, root, entity) if v not in kept])

@@ -41,11 +41,11 @@ def read_dump(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     return spark.read.schema(dump_schema(entity)).parquet(path)
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of Kafka-shaped Parquet files landing in ``path``."""
+def read_log_stream(spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
+    """Stream of Kafka-shaped Parquet files landing in ``path``; a batch takes files of at most ``batch_bytes`` together."""
     reader = spark.readStream.schema(LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", str(batch_bytes))
     return reader.parquet(path)
 
 

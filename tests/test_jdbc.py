@@ -104,6 +104,42 @@ def test_only_lost_connections_are_waited_for():
     assert waits == [2.0, 2.0] and not errors
 
 
+class JavaError:
+    """A Java exception as the gateway shows it."""
+
+    def __init__(self, state=None, cause=None):
+        self.state, self.cause = state, cause
+
+    def getCause(self):
+        return self.cause
+
+    def __getattr__(self, name):
+        if name == "getSQLState" and self.state:
+            return lambda: self.state
+        raise AttributeError(name)
+
+
+def test_a_connection_lost_on_an_executor_is_found_among_the_causes():
+    def raised(java):
+        error = RuntimeError("Job aborted due to stage failure")
+        error.java_exception = java
+        return error
+    assert jdbc.is_connection_error(raised(JavaError(cause=JavaError(cause=JavaError("08006")))))
+    assert not jdbc.is_connection_error(raised(JavaError(cause=JavaError("23505"))))
+    outer = ValueError("batch failed")
+    outer.__cause__ = raised(JavaError("08001"))
+    assert jdbc.is_connection_error(outer) and not jdbc.is_connection_error(ValueError("bad row"))
+
+
+def test_executor_errors_reach_the_driver_with_their_cause(spark):
+    from pyspark.sql import functions as F
+    from replicant.sinks.jdbc import _java_causes
+    with pytest.raises(Exception) as caught:
+        spark.range(1, numPartitions=1).select(F.raise_error(F.concat(F.lit("row "), "id"))).collect()
+    assert any("row 0" in str(java.getMessage()) for java in _java_causes(caught.value))
+    assert not jdbc.is_connection_error(caught.value)
+
+
 def test_batch_split_rejects_over_long_names(spark, tmp_path):
     from replicant.operators.validate import classify
     from replicant.sources.envelope import decode_envelope

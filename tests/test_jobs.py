@@ -103,7 +103,8 @@ def test_revived_and_stale_against_plain_windows(spark, folder):
     rev = ch.withColumn("p", F.lag("op").over(w)).filter((F.col("p") == "d") & F.col("op").isin(*UPSERT_OPS))
     assert history.revived_keys(spark, folder).agg(F.coalesce(F.sum("revives"), F.lit(0))).first()[0] == rev.count()
     ups = ch.filter(F.col("op").isin(*UPSERT_OPS) & F.col("updated_at").isNotNull())
-    pm = ups.withColumn("pm", F.max("updated_at").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    lower = Window.partitionBy("inventory_id").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
+    pm = ups.withColumn("pm", F.max("updated_at").over(lower))
     assert history.stale_overwrites(spark, folder).count() == pm.filter(F.col("updated_at") < F.col("pm")).count()
 
 

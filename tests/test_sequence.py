@@ -28,7 +28,7 @@ def brute(df):
     w = Window.partitionBy("k").orderBy(F.col("offset"), F.col("partition").asc_nulls_first())
     return d.select("k", "partition", "offset", F.lag("v").over(w).alias("pv"), F.lead("offset").over(w).alias("no"),
                     F.lag(F.lit(1)).over(w).isNotNull().alias("hp"),
-                    F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("pm"))
+                    F.max("v").over(Window.partitionBy("k").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)).alias("pm"))
 
 
 def test_neighbours_match_plain_window(spark):
@@ -47,3 +47,8 @@ def test_prior_max_matches_plain_window(spark):
     for width in (1, 5, 1 << 20):
         got = with_prior_max(df, "k", "v", "pm", bucket_width=width).collect()
         assert {(r.k, r.partition, r.offset): r.pm for r in got} == want
+
+
+def test_an_equal_offset_in_another_partition_is_not_earlier(spark):
+    df = spark.createDataFrame([(1, 0, 4, 9), (1, 1, 4, 3), (1, 0, 5, 1)], "k bigint, partition int, offset bigint, v int")
+    assert {(r.partition, r.offset): r.pm for r in with_prior_max(df, "k", "v", "pm").collect()} == {(0, 4): None, (1, 4): None, (0, 5): 9}

@@ -45,7 +45,7 @@ def test_compaction_is_idempotent_and_keeps_deletes(spark, small):
     streams_layout, _ = streams.replicate(spark, small, INVENTORY, slices=2)
     src = streams_layout.replica(INVENTORY)
     before = parquet_replica.read_latest(spark, src, INVENTORY)
-    spark.read.parquet(src).write.partitionBy("batch_id").parquet(root)
+    spark.read.parquet(src).write.partitionBy("batch_id", "version").parquet(root)
     parquet_replica.compact(spark, root, INVENTORY)
     once = parquet_replica.read_latest(spark, root, INVENTORY)
     assert same_rows(once, before)
@@ -98,12 +98,89 @@ def test_a_batch_that_runs_again_after_compaction_loses_nothing(spark, small, tm
     with pytest.raises(StreamingQueryException):
         rep.await_all(spark, [rep.start(spark, INVENTORY, source, layout, after_write=stop)])
     want = pipeline.replica(spark, small, INVENTORY)
-    assert parquet_replica.compact(spark, layout.replica(INVENTORY), INVENTORY) == [0, 1]
+    assert len(parquet_replica.compact(spark, layout.replica(INVENTORY), INVENTORY)) == 2
     assert same_rows(rep.read_replica(spark, INVENTORY, layout), want)
     rep.await_all(spark, [rep.start(spark, INVENTORY, source, layout)])
     assert same_rows(rep.read_replica(spark, INVENTORY, layout), want)
 
 
+def test_a_batch_written_again_after_compaction_counts_again(spark, tmp_path):
+    from replicant.operators.changes import change_columns
+    root = str(tmp_path / "replica")
+
+    def change(offset, quantity, key=1):
+        return ("u", key, 8, 4, quantity, None, 0, offset)
+
+    def write(batch_id, *rows):
+        types = "op string, inventory_id long, product_id long, warehouse_id long, quantity int, updated_at timestamp, partition int, offset long"
+        assert types.replace(",", "").split()[::2] == change_columns(INVENTORY)
+        parquet_replica.write_batch(spark.createDataFrame(rows, types), root, batch_id, INVENTORY)
+
+    def quantities():
+        return {r.inventory_id: r.quantity for r in parquet_replica.read_current(spark, root, INVENTORY).collect()}
+    write(1, change(5, 50), change(3, 30))
+    parquet_replica.compact(spark, root, INVENTORY)
+    write(1, change(5, 50), change(7, 70), change(8, 80, key=2))
+    assert quantities() == {1: 70, 2: 80}
+    assert len(parquet_replica.compact(spark, root, INVENTORY)) == 2
+    assert len(parquet_replica.compact(spark, root, INVENTORY)) == 1
+    assert quantities() == {1: 70, 2: 80}
+    write(2, change(9, 90))
+    assert quantities() == {1: 90, 2: 80}
+
+
+def test_a_second_backfill_gives_the_tables_of_its_own_input(spark, small, tmp_path):
+    from replicant.plans import tables
+    from replicant.streaming import replicate as rep
+    layout, early = rep.Layout(str(tmp_path / "run")), str(tmp_path / "early")
+    for e in ENTITIES.values():
+        log = tables.log(spark, small, e)
+        log.filter(F.col("timestamp") < "2026-03-05").write.parquet(tables.log_path(early, e))
+        # Some exported rows are gone when the export is repeated.
+        tables.dump(spark, small, e).union(tables.dump(spark, small, e).limit(1).withColumn(e.key, F.lit(-5).cast("long"))).write.parquet(tables.dump_path(early, e))
+    streams.backfill(spark, early, layout)
+    for e in ENTITIES.values():
+        assert same_rows(rep.read_replica(spark, e, layout), pipeline.replica(spark, early, e))
+        parquet_replica.compact(spark, layout.replica(e), e)
+    streams.backfill(spark, small, layout)
+    for e in ENTITIES.values():
+        assert same_rows(rep.read_replica(spark, e, layout), pipeline.replica(spark, small, e))
+
+
+def test_batches_are_bounded_and_keep_no_payload_but_of_rejects(spark, small, tmp_path):
+    from replicant.plans import tables
+    from replicant.streaming import replicate as rep
+    tables.log(spark, small, INVENTORY).repartition(5).write.parquet(str(tmp_path / "log"))
+    layout, batches = rep.Layout(str(tmp_path / "run")), []
+    rep.bootstrap(tables.dump(spark, small, INVENTORY), INVENTORY, layout)
+    rep.await_all(spark, [rep.start(spark, INVENTORY, str(tmp_path / "log"), layout, batch_bytes=1, after_write=batches.append)])
+    assert batches == [0, 1, 2, 3, 4]
+    assert same_rows(rep.read_replica(spark, INVENTORY, layout), pipeline.replica(spark, small, INVENTORY))
+    kept = rep.written_columns(pipeline.classified(spark, small, INVENTORY), INVENTORY)
+    assert kept.filter("error_type IS NULL AND raw_value IS NOT NULL").count() == 0
+
+
+def test_freshness_matches_a_plain_computation_for_any_cut(spark, small, tmp_path):
+    from replicant.plans import tables
+    from replicant.streaming import freshness
+    from replicant.streaming import replicate as rep
+    records = [(r.timestamp, r.error_type is None) for r in pipeline.classified(spark, small, INVENTORY).select("timestamp", "error_type").collect()]
+    want = {}
+    for hour in {t.replace(minute=0, second=0, microsecond=0) for t, _ in records}:
+        end = hour.timestamp() + 3600
+        received = max(t for t, _ in records if hour.timestamp() <= t.timestamp() < end)
+        applied = max((t for t, ok in records if ok and t.timestamp() < end), default=None)
+        want[hour] = (received, applied, applied and (received - applied).total_seconds())
+
+    def rows(frame):
+        return {r.window_start: (r.newest_received, r.newest_applied, r.lag_seconds) for r in frame.collect()}
+    assert rows(streams.replica_freshness(spark, small).filter("entity = 'inventory'")) == want
+    layout = rep.Layout(str(tmp_path))
+    streams.replay(spark, {INVENTORY.topic: tables.log(spark, small, INVENTORY)}, layout.root,
+                   lambda i: rep.await_all(spark, [rep.start(spark, INVENTORY, f"{layout.root}/landing/{INVENTORY.topic}", layout)]), 3)
+    assert rows(freshness.hourly_lag(freshness.read_figures(spark, layout.figures(INVENTORY)))) == want
+
+
 def test_an_earlier_failure_ends_the_other_queries(spark, tmp_path):
     from pyspark.errors import StreamingQueryException
 
