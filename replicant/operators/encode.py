@@ -10,20 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from replicant.entity import Entity
+from replicant.entity import Entity, Field
 from replicant.functions.parse import decimal_text, iso_utc_text
 from replicant.operators.changes import dump_changes
 
-_KEEP_NULLS = {"ignoreNullFields": "false"}
+KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def _wire_value(entity: Entity, name: str) -> Column:
-    f = entity.get(name)
-    if f.parse == "decimal":
-        return decimal_text(name)
-    if f.parse == "timestamp":
-        return iso_utc_text(name)
-    return F.col(name).cast(f.wire_type)
+def image(entity: Entity, row: str | None = None) -> Column:
+    """A row image as it stands in a change record, from the frame's columns or from those of the struct ``row``."""
+    def wire(f: Field) -> Column:
+        stored = F.col(f"{row}.{f.name}" if row else f.name)
+        text = {"decimal": decimal_text, "timestamp": iso_utc_text}.get(f.parse)
+        return text(stored) if text else stored.cast(f.wire_type)
+    return F.struct(*[wire(f).alias(f.name) for f in entity.fields])
 
 
 def snapshot_events(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -33,11 +33,10 @@ def snapshot_events(rows: DataFrame, entity: Entity) -> DataFrame:
 
 def encode_changes(rows: DataFrame, entity: Entity, op: str = "r") -> DataFrame:
     """Rows to (key, topic, key JSON, value JSON) change records; no tombstones."""
-    image = F.struct(*[_wire_value(entity, f.name).alias(f.name) for f in entity.fields])
-    envelope = F.struct(F.lit(None).cast(entity.image_ddl()).alias("before"), image.alias("after"), F.lit(op).alias("op"))
+    envelope = F.struct(F.lit(None).cast(entity.image_ddl()).alias("before"), image(entity).alias("after"), F.lit(op).alias("op"))
     return rows.select(
         F.col(entity.key),
         F.lit(entity.topic).alias("topic"),
         F.to_json(F.struct(F.col(entity.key))).alias("key"),
-        F.to_json(envelope, _KEEP_NULLS).alias("value"),
+        F.to_json(envelope, KEEP_NULLS).alias("value"),
     )

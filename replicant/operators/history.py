@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from replicant.entity import Entity
 from replicant.functions.parse import DAY_MICROS
 from replicant.operators.changes import DUMP_OFFSET
-from replicant.operators.sequence import with_neighbours, with_prior_max
+from replicant.operators.sequence import with_later_sum, with_neighbours, with_prior_max
 from replicant.presets import UPSERT_OPS
 
 
@@ -81,6 +81,18 @@ def priced(movements: DataFrame, prices: DataFrame, opening: DataFrame) -> DataF
     return valued.join(opening, "_product", "left").select("_moved.*", price.alias("price"))
 
 
+def units_left(receipts: DataFrame, stock: DataFrame, entity: Entity) -> DataFrame:
+    """Receipts of which units are still in stock, when units leave in the order they came.
+
+    ``receipts`` has a position and the units received in ``delta``.  A live
+    row's units are then those received last: what later receipts do not account for.
+    """
+    live = stock.filter("quantity > 0").select(entity.key, "product_id", "warehouse_id", "quantity")
+    later = with_later_sum(receipts, entity.key, "delta", "_later").join(live, entity.key)
+    left = F.least(F.col("delta"), F.col("quantity") - F.col("_later")).cast("bigint")
+    return later.withColumn("units_left", left).filter("units_left > 0").drop("_later", "quantity", "delta")
+
+
 def quantity_deltas(history: DataFrame) -> DataFrame:
     """Units moved by each logged version relative to the key's previous version."""
     is_delete, delta = F.col("op") == "d", units_moved()

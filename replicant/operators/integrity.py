@@ -42,11 +42,11 @@ def orphans(children: DataFrame, parents: dict[str, DataFrame], entity: Entity)
     parts = []
     for col, parent in parents.items():
         missing = children.join(parent.select(col).distinct(), col, "left_anti")
-        parts.append(missing.select(*cols, F.lit(_singular(labels[col])).alias("missing")))
+        parts.append(missing.select(*cols, F.lit(singular(labels[col])).alias("missing")))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _singular(name: str) -> str:
+def singular(name: str) -> str:
     return name[:-1] if name.endswith("s") else name
 
 

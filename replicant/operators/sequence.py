@@ -93,3 +93,14 @@ def with_prior_max(df: DataFrame, key: str, column: str, alias: str,
     carry = per_bucket.select(key, "_b", F.max("_bucket_max").over(wb).alias("_carry"))
     joined = base.join(carry, [key, "_b"])
     return joined.select(*[F.col(c) for c in df.columns], F.greatest("_in_max", "_carry").alias(alias))
+
+
+def with_later_sum(df: DataFrame, key: str, column: str, alias: str, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add ``alias``: the sum of ``column`` over the key's later positions (0 if none); positions are distinct."""
+    w = Window.partitionBy(key, "_b").orderBy(*_order()).rowsBetween(1, Window.unboundedFollowing)
+    base = bucketed(df, key, bucket_width, distinct_positions=False).withColumn("_in_sum", F.sum(column).over(w))
+    per_bucket = base.groupBy(key, "_b").agg(F.sum(column).alias("_bucket_sum"))
+    wb = Window.partitionBy(key).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    carry = per_bucket.select(key, "_b", F.sum("_bucket_sum").over(wb).alias("_carry"))
+    total = F.coalesce("_in_sum", F.lit(0)) + F.coalesce("_carry", F.lit(0))
+    return base.join(carry, [key, "_b"]).select(*[F.col(c) for c in df.columns], total.alias(alias))

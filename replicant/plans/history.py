@@ -159,3 +159,16 @@ def stock_movement_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = valid(pipeline.classified(spark, data_dir, PRODUCTS)).select("product_id", "partition", "offset", "timestamp", "op", "price")
     ledger = hist.priced(moved, prices, tables.dump(spark, data_dir, PRODUCTS))
     return ledger.withColumnRenamed("timestamp", "moved_at").withColumn("value", (F.col("delta") * F.col("price")).cast("decimal(38,2)"))
+
+
+def fifo_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipts that current stock came from, first in, first out, with the units left and what they were worth on arrival."""
+    bought = stock_movement_ledger(spark, data_dir).filter("delta > 0").select(
+        "inventory_id", "partition", "offset", F.col("moved_at").alias("received_at"), "delta", "price")
+    prices = pipeline.unique_dump(spark, data_dir, PRODUCTS).select("product_id", "price")
+    exported = pipeline.unique_dump(spark, data_dir, INVENTORY).filter("quantity > 0").join(prices, "product_id", "left")
+    opening = exported.select("inventory_id", F.lit(-1).alias("partition"), F.lit(-1).cast("long").alias("offset"),
+                              F.lit(None).cast("timestamp").alias("received_at"), F.col("quantity").cast("long").alias("delta"), "price")
+    left = hist.units_left(bought.unionByName(opening), pipeline.replica(spark, data_dir, INVENTORY), INVENTORY)
+    return left.select("inventory_id", "partition", "offset", "product_id", "warehouse_id", "received_at", "units_left", "price",
+                       (F.col("units_left") * F.col("price")).cast("decimal(38,2)").alias("value"))
