@@ -85,17 +85,18 @@ def written(rows: DataFrame, path: str) -> DataFrame:
 def matches(texts: DataFrame, prints: DataFrame, items: DataFrame, passage: int, group: int, folder: str) -> DataFrame:
     """Passages that texts share with items: digest, the items' ids, start and stop (word numbers).
 
-    texts has columns digest and text, prints has digest and prints, items has
-    words and ids.  Written tables have a known size, by which Spark decides
-    whether a side of a join goes to every task.
+    texts has columns digest, row and text, prints has digest, row and prints,
+    and items has words and ids.  Written tables have a known size, by which
+    Spark decides whether a side of a join goes to every task.
     """
     reach = passage - group
     asked = written(surroundings(written(with_fingerprints(items, passage, group), f"{folder}/items"), reach, group).drop("at"), f"{folder}/asked")
-    hits = prints.select("digest", F.explode("prints").alias("print")).filter("print IS NOT NULL").select("digest", "print.*")
-    hits = hits.join(asked.select("value").distinct(), "value", "left_semi").distinct()
-    hits = written(hits.groupBy("digest").agg(F.collect_list(F.struct("value", "at")).alias("prints")), f"{folder}/hits")
-    # Only texts with a hit are cut into words again.
-    hit = texts.join(hits, "digest").select("digest", words_of(F.col("text")).alias("words"), "prints")
+    hits = prints.select("digest", "row", F.explode("prints").alias("print")).select("digest", "row", "print.*")
+    hits = hits.join(asked.select("value").distinct(), "value", "left_semi")
+    hits = written(hits.groupBy("digest").agg(F.min("row").alias("row"), F.collect_set(F.struct("value", "at")).alias("prints")), f"{folder}/hits")
+    # Only texts with a hit are cut into words again, and of equal texts one.  As the number
+    # of hits grows with the texts, both are dealt by row, which spreads equal texts too.
+    hit = texts.join(hits.hint("shuffle_merge"), ["row", "digest"]).select("digest", words_of(F.col("text")).alias("words"), "prints")
     both = surroundings(hit, reach, group).alias("text").join(asked.alias("item"), "value").filter("text.group = item.group")
     before, after = agreeing("text.before", "item.before"), agreeing("text.after", "item.after")
     spans = both.select("digest", "ids", (F.col("at") - before).alias("start"), (F.col("at") + group + after).alias("stop"))
@@ -115,7 +116,8 @@ def contaminated(docs: DataFrame, items: DataFrame, keep: tuple[str, ...] = ("do
     folder = scratch_dir(docs.sparkSession, "contamination")
     results = ["n_words", "spans", "items"]
     kept = [F.col(f"`{name}`").alias(f"kept {name}") for name in keep if name not in results]
-    texts = docs.select(*kept, F.col(f"`{text}`").cast("string").alias("text")).withColumn("digest", F.sha1(F.coalesce("text", F.lit(""))))
+    texts = docs.select(*kept, F.col(f"`{text}`").cast("string").alias("text")).withColumns(
+        {"digest": F.sha1(F.coalesce("text", F.lit(""))), "row": F.xxhash64(*[F.col(f"kept {name}") for name in keep if name not in results], F.lit(0))})
     prints = with_fingerprints(texts.withColumn("words", words_of(F.col("text"))), PASSAGE, GROUP)
     prints = written(prints.withColumn("n_words", F.size("words").cast("long")).drop("words", "text"), f"{folder}/documents")
 
@@ -124,13 +126,13 @@ def contaminated(docs: DataFrame, items: DataFrame, keep: tuple[str, ...] = ("do
     found = [matches(texts, prints, asked.filter(F.size("words") >= PASSAGE), PASSAGE, GROUP, folder)]
     # Shorter items are looked up as a whole, by as many lengths as they have.
     for row in asked.select(F.size("words").alias("length")).filter(F.col("length") < PASSAGE).distinct().collect():
-        whole = with_fingerprints(texts.select("digest", words_of(F.col("text")).alias("words")), row.length, row.length).drop("words")
+        whole = with_fingerprints(texts.select("digest", "row", words_of(F.col("text")).alias("words")), row.length, row.length).drop("words")
         whole = written(whole, f"{folder}/{row.length}/documents")
         found.append(matches(texts, whole, asked.filter(F.size("words") == row.length), row.length, row.length, f"{folder}/{row.length}"))
     spans = reduce(DataFrame.unionByName, found).groupBy("digest").agg(F.collect_set(F.struct("start", "stop")).alias("spans"), F.collect_set("ids").alias("ids"))
     spans = spans.select("digest", F.array_sort("spans").alias("spans"), F.array_sort(F.array_distinct(F.flatten("ids"))).alias("items"))
     nothing = {"spans": "array<struct<start:int,stop:int>>", "items": "array<string>"}
-    return prints.drop("prints").join(written(spans, f"{folder}/spans"), "digest", "left").select(
+    return prints.drop("prints", "row").join(written(spans, f"{folder}/spans"), "digest", "left").select(
         *[F.col(f"kept {name}").alias(name) for name in keep if name not in results], "n_words",
         *[F.coalesce(name, F.array().cast(kind)).alias(name) for name, kind in nothing.items()])
 
