@@ -26,10 +26,13 @@ def reject_unsound(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out all but the document of the smallest id in each group of near-copies.
 
-    Rows that repeat an id are one document and stay together; rows without an id stay.
+    Rows with equal id and text are one document and stay together; an id on
+    different texts is judged text by text.  Rows without an id stay.
     """
-    groups = near_copy_groups(docs)
-    return docs.join(groups.filter("doc_id <> component").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    digest = F.xxhash64("text")
+    groups = near_copy_groups(docs.select("doc_id", "text", digest.alias("digest")), keep=("digest",))
+    others = groups.filter("doc_id <> component").select("doc_id", "digest").distinct()
+    return docs.withColumn("digest", digest).join(others, ["doc_id", "digest"], "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -72,10 +72,10 @@ def stored_members(package: pa.NativeFile) -> dict[str, Member]:
     return members
 
 
-def record(kind: str, number: int, url: str, digest: str, size: int, payload: bytes, refers_to: int | None) -> bytes:
+def record(kind: str, number: int | None, url: str, digest: str, size: int, payload: bytes, refers_to: int | None) -> bytes:
     """One WARC record of an HTTP response; a revisit keeps the HTTP header, which tells the size, and no payload."""
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n%s" % (size, payload)
-    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{number}>", f"WARC-Target-URI: {url}", "WARC-Date: 1970-01-01T00:00:00Z"]
+    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{'' if number is None else number}>", f"WARC-Target-URI: {url}", "WARC-Date: 1970-01-01T00:00:00Z"]
     head += [f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}", "Content-Type: application/http;msgtype=response"]
     if refers_to is not None:
         head += [f"WARC-Refers-To: <urn:page:{refers_to}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
@@ -90,7 +90,7 @@ def parsed(data: bytes) -> dict:
     size = next(int(line[16:]) for line in http.split(b"\r\n") if line.startswith(b"Content-Length: "))
     revisit = fields["WARC-Type"] == "revisit"
     return {
-        "record_id": int(fields["WARC-Record-ID"][10:-1]), "record_type": fields["WARC-Type"], "url": fields["WARC-Target-URI"],
+        "record_id": int(number) if (number := fields["WARC-Record-ID"][10:-1]) else None, "record_type": fields["WARC-Type"], "url": fields["WARC-Target-URI"],
         "refers_to": int(fields["WARC-Refers-To"][10:-1]) if revisit else None,
         "payload_digest": base64.b32decode(fields["WARC-Payload-Digest"][5:]).hex(), "payload_bytes": size, "payload": None if revisit else payload,
     }
@@ -100,7 +100,8 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     """Writes a record per page to packages under a new folder; returns one row per package.
 
     Of pages with equal payloads of SHARED_BYTES or more, the one with the
-    largest integer key is stored and the others revisit it.  A null html is
+    largest integer key is stored and the others revisit it; a page without a
+    key is always stored, and repeated rows stay repeated.  A null html is
     an empty payload, a null url an empty address; control characters and
     spaces in an address are escaped.  Other columns are not read.
     """
@@ -108,8 +109,11 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     address = F.regexp_replace(F.coalesce(F.col(f"`{url}`"), F.lit("")), r"[\x00-\x20\x7f]", "%20")
     source = pages.select(F.col(f"`{key}`").cast("long").alias("number"), address.alias("url"), payload.alias("payload"))
     source = source.withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload").cast("long")})
-    shared = source.filter(F.col("size") >= SHARED_BYTES).groupBy("digest").agg(F.max("number").alias("stored"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
-    marked = source.join(shared, "digest", "left").withColumn("refers_to", F.when(F.col("stored") != F.col("number"), F.col("stored")))
+    large = source.filter((F.col("size") >= SHARED_BYTES) & F.col("number").isNotNull()).select("number", "digest")
+    shared = large.groupBy("digest").agg(F.max("number").alias("refers_to"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
+    # Pages that revisit another are marked without their payloads; these are then dealt by page, however many are equal.
+    revisits = large.join(shared, "digest").filter("refers_to <> number").distinct()
+    marked = source.join(revisits, ["number", "digest"], "left")
     columns = ["number", "url", "digest", "size", "payload", "refers_to"]
     # A revisit needs no payload.
     marked = marked.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload"))).select(columns)

@@ -44,14 +44,14 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return int(np.packbits(2 * bits > count, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """key and `bits`, the fingerprint of each text as a long; a null text is like an empty one."""
+def fingerprints(docs: DataFrame, shingle: int, key: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """key, the kept columns and `bits`, the fingerprint of each text as a long; a null text is like an empty one."""
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         found = [fingerprint(value or b"", shingle) for value in texts.cast(pa.binary()).to_pylist()]
         return [pa.array(np.array(found, dtype=np.uint64).view(np.int64))]
 
-    return map_texts(docs, "bits long", compute, [key], text)
+    return map_texts(docs, "bits long", compute, [key, *keep], text)
 
 
 def block_masks(distance: int, within: int = (1 << 64) - 1) -> list[int]:
@@ -169,22 +169,21 @@ def close_links(distinct: DataFrame, distance: int, folder: str) -> DataFrame:
     return buckets.mapInArrow(run, "a long, b long")
 
 
-def near_copy_groups(docs: DataFrame, shingle: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """key, bits and component of every document: the smallest integer key reachable over fingerprints within the distance.
+def near_copy_groups(docs: DataFrame, shingle: int = 3, distance: int = 3, key: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """key, the kept columns, bits and component of every document: the smallest integer key reachable over fingerprints within the distance.
 
     Texts without words share fingerprint 0 and are linked like any others.
     Rows with a null key have the component of their fingerprint, if it has
-    one.  Repeated rows stay repeated; columns beside key and text are not
-    read.
+    one.  Repeated rows stay repeated; other columns are not read.
     """
     spark, folder = docs.sparkSession, scratch_dir(docs.sparkSession, "near-copies")
-    fingerprints(docs, shingle, key, text).write.parquet(f"{folder}/documents")
+    fingerprints(docs, shingle, key, text, keep).write.parquet(f"{folder}/documents")
     found = spark.read.parquet(f"{folder}/documents")
     found.groupBy("bits").agg(F.min(key).cast("long").alias("doc")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
     linked_docs = components(close_links(distinct.filter("doc IS NOT NULL"), distance, f"{folder}/large"), f"{folder}/links")
     distinct.join(linked_docs, F.col("doc") == F.col("node"), "left").select("bits", F.coalesce("component", "doc").alias("component")).write.parquet(f"{folder}/groups")
-    return found.join(spark.read.parquet(f"{folder}/groups"), "bits").select(key, "bits", "component")
+    return found.join(spark.read.parquet(f"{folder}/groups"), "bits").select(key, *keep, "bits", "component")
 
 
 def documents_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

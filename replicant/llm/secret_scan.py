@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -138,7 +140,12 @@ def secrets(text: str) -> list[tuple[int, int, int]]:
         spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    spans += [(start, 3, end) for start, end in random_strings(text) if all(end <= a or b <= start for a, _, b in spans)]
+    spans.sort()
+    starts, reached = [start for start, _, _ in spans], list(accumulate((end for _, _, end in spans), max))
+    for start, end in random_strings(text):
+        before = bisect_left(starts, end)
+        if not before or reached[before - 1] <= start:
+            spans.append((start, 3, end))
     return sorted(spans)
 
 

@@ -147,12 +147,25 @@ class TokenizerFile(ColumnEncoder):
         return Ragged(np.concatenate([EMPTY.ids, *lists]), np.array([len(x) for x in lists], dtype=np.int64))
 
     def encode_spaced(self, pieces: pa.Array) -> Ragged:
+        # A piece that is empty or starts with white space may share a token with the space before the next one.
+        apart = pc.match_substring_regex(pieces, rf"\A(?:\z|{WHITE})")
+        alone, together = pieces.filter(apart), pieces.filter(pc.invert(apart))
         parts = [EMPTY]
-        for at in range(0, len(pieces), self.PIECES):
-            text = " " + " ".join(pieces[at : at + self.PIECES].to_pylist())
+        for at in range(0, len(together), self.PIECES):
+            own = together[at : at + self.PIECES]
+            text = " " + " ".join(own.to_pylist())
             ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
-            parts.append(Ragged(ids, np.diff(np.append(np.flatnonzero(self.opens[ids]), len(ids)))))
-        return joined(parts)
+            starts = np.flatnonzero(self.opens[ids])
+            # Tokens that reach over a space leave fewer starts than pieces.
+            parts.append(Ragged(ids, np.diff(np.append(starts, len(ids)))) if len(starts) == len(own) and starts[0] == 0 else self.encode_singly(own))
+        found = joined([*parts, self.encode_singly(alone)])
+        places, apart = np.zeros(len(pieces), np.int64), apart.to_numpy(zero_copy_only=False)
+        places[~apart], places[apart] = np.arange(len(together)), len(together) + np.arange(len(alone))
+        return Ragged(found.take(places), found.lengths[places])
+
+    def encode_singly(self, pieces: pa.Array) -> Ragged:
+        """Ids of pieces, each encoded as a text of its own with a space before it."""
+        return self.encode_whole(pc.binary_join_element_wise(pa.scalar("", pa.large_string()), pieces.cast(pa.large_string()), pa.scalar(" ", pa.large_string())))
 
 
 @lru_cache(maxsize=2)

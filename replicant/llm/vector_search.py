@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from replicant.plans.scratch import scratch_dir
 
-# The index is fitted on at most SAMPLE vectors, about PER_LIST of them for each of at most SAMPLE / PER_LIST lists.
-SAMPLE, PER_LIST = 65_536, 16
+# The index is fitted on at most SAMPLE vectors: PER_LIST of them for each list, fewer where the table needs more lists than
+# SAMPLE / PER_LIST, but FEWEST at least.
+SAMPLE, PER_LIST, FEWEST = 65_536, 16, 4
 LIST_SIZE = 128  # distinct vectors that a list should hold
 # A vector is posted to at most COPIES lists up to this ratio of the distance to its nearest centroid.
 COPIES, NEAR = 4, 1.08
-# A query looks through at most PROBES lists up to this ratio.
-PROBES, FAR = 96, 1.35
+# A query looks through at most PROBES lists, or this share of all lists if that is more, up to this ratio.
+PROBES, PROBED, FAR = 96, 1 / 16, 1.35
 BLOCK = 2048  # vectors of one list that one task compares at a time
 
 
@@ -108,7 +109,7 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 def posted(rows: DataFrame, graph: CentroidGraph, width: int, ratio: float) -> DataFrame:
     """rows (doc, vector) once for each list whose centroid is near enough, with its number in `list`."""
-    shared = rows.sparkSession.sparkContext.broadcast(graph)  # at most SAMPLE / PER_LIST centroids
+    shared = rows.sparkSession.sparkContext.broadcast(graph)  # at most SAMPLE / FEWEST centroids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch for batch in batches if batch.num_rows):
@@ -119,20 +120,28 @@ def posted(rows: DataFrame, graph: CentroidGraph, width: int, ratio: float) -> D
     return rows.select("doc", "vector").mapInArrow(run, "doc long, vector array<double>, list int")
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "embedding", exact: bool = False) -> DataFrame:
     """query_id, rank, vec_id and score: about the k nearest other rows of each row whose key is in queries.
 
+    With ``exact`` every query is compared with every vector, block by block.
+
     Nearness is the cosine in double precision; ties go to the smaller key.
     Rows whose vector is null, zero, of another length than most, or holds a
-    null or non-finite component take no part, nor do null keys.  Other
-    columns are not read.
+    null or non-finite component take no part, nor do null keys.  Repeated
+    rows count once; of a key with several vectors one counts, the same in
+    every run.
+    Other columns are not read.
     """
     spark, folder = vectors.sparkSession, scratch_dir(vectors.sparkSession, "vector-search")
     rows = vectors.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{vector}`").cast("array<double>").alias("vector")).filter("id IS NOT NULL")
     rows = rows.filter("forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity')) AND exists(vector, x -> x <> 0)")
+    # Keys with several vectors, of which there should be few.
+    digest = F.xxhash64("vector")
+    rows.select("id", digest.alias("digest")).groupBy("id").agg(F.min("digest").alias("least"), F.max("digest").alias("most")).filter("least <> most").drop("most").write.parquet(f"{folder}/ambiguous")
+    rows = rows.join(spark.read.parquet(f"{folder}/ambiguous"), "id", "left").filter(F.coalesce(digest == F.col("least"), F.lit(True))).select("id", "vector")
     # Distinct vectors, each with its k + 1 smallest ids; `doc` is the smallest.
-    turn = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    distinct = rows.withColumn("turn", turn).filter(F.col("turn") <= k + 1).groupBy("vector").agg(F.min("id").alias("doc"), F.collect_list("id").alias("ids"))
+    turn = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    distinct = rows.withColumn("turn", turn).filter(F.col("turn") <= k + 1).groupBy("vector").agg(F.min("id").alias("doc"), F.collect_set("id").alias("ids"))
     distinct.withColumn("length", F.size("vector")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
     usual = distinct.groupBy("length").count().orderBy(F.desc("count"), "length").first()
@@ -141,18 +150,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, key: str
         return spark.createDataFrame([], empty)
     distinct, count = distinct.filter(F.col("length") == usual["length"]), usual["count"]
 
-    lists = min(SAMPLE // PER_LIST, max(1, count // LIST_SIZE))
+    lists = 1 if exact else min(SAMPLE // FEWEST, max(1, count // LIST_SIZE))
     sample = distinct.select("vector").sample(min(1.0, 1.2 * lists * PER_LIST / count), seed=7).limit(SAMPLE).toArrow()
     if not sample.num_rows:
         sample = distinct.select("vector").limit(SAMPLE // PER_LIST).toArrow()
     graph = CentroidGraph(balanced_centroids(unit(matrix(sample.column(0).combine_chunks())), lists))
 
     asked = rows.join(queries.select(F.col(f"`{key}`").cast("long").alias("id")).distinct(), "id")
-    asked = asked.join(distinct.select("vector", "doc"), "vector").select("id", "doc")
+    asked = asked.join(distinct.select("vector", "doc"), "vector").select("id", "doc").distinct()
     asked.write.parquet(f"{folder}/asked")
     asked = spark.read.parquet(f"{folder}/asked")
     posted(distinct, graph, COPIES, NEAR).write.parquet(f"{folder}/postings")
-    posted(distinct.join(asked.select("doc").distinct(), "doc", "left_semi"), graph, PROBES, FAR).write.parquet(f"{folder}/probes")
+    posted(distinct.join(asked.select("doc").distinct(), "doc", "left_semi"), graph, max(PROBES, int(lists * PROBED)), FAR).write.parquet(f"{folder}/probes")
     postings, probes = (spark.read.parquet(f"{folder}/{name}") for name in ("postings", "probes"))
 
     # Long lists are cut into blocks, and every block of postings meets every block of queries of its list.

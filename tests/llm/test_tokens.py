@@ -89,3 +89,20 @@ def test_token_files_keep_order_and_give_single_sequences(spark, docs, folder, p
     assert zlib.crc32(file.span(0, 40).astype("<u4").tobytes()) == zlib.crc32(np.array([t for ids in plain for t in [*ids, 0]][:40], "<u4").tobytes()) or first.tokens < 40
     empty = token_files.write_tokens(docs.limit(0), f"{folder}/byte_bpe_50k.json", str(tmp_path / "none"))
     assert token_files.read_tokens(empty).count() == 0
+
+
+def test_tokens_over_several_spaces_do_not_shift_ids(folder, tmp_path):
+    import json
+    from tokenizers import Tokenizer
+    spec = json.load(open(f"{folder}/byte_bpe_50k.json"))
+    merges, vocabulary = spec["model"]["merges"], spec["model"]["vocab"]
+    pair = ["\u0120", "\u0120"] if isinstance(merges[0], list) else "\u0120 \u0120"
+    if "\u0120\u0120" not in vocabulary:
+        vocabulary["\u0120\u0120"] = max(vocabulary.values()) + 2
+        merges.insert(0, pair)
+    path = str(tmp_path / "spaces.json")
+    json.dump(spec, open(path, "w"))
+    texts = [" \nb hello world", "a b c", " x", "hello the \tend", "", " ", "  two  spaces"]
+    library = Tokenizer.from_file(path)
+    ids, lengths = tokens.TokenizerFile(path).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == [library.encode(t, add_special_tokens=False).ids for t in texts]

@@ -6,6 +6,7 @@ import zipfile
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from replicant.llm import archives, page_text, vector_search
 
@@ -55,10 +56,10 @@ def test_odd_pages_give_a_defined_text(spark):
 
 def test_archives_give_back_every_page(spark, tmp_path):
     big, other = "<p>" + "ab" * 600, "ñ" * 500
-    pages = [(1, "http://a/ x", big), (5, None, big), (3, "u", big), (2, "u\r\nX: y", "small"), (4, "u", "small"), (6, "u", None), (7, "u", other), (8, "u", other)]
+    pages = [(None, "n", big), (1, "http://a/ x", big), (5, None, big), (3, "u", big), (2, "u\r\nX: y", "small"), (4, "u", "small"), (6, "u", None), (7, "u", other), (8, "u", other)]
     written = archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3), str(tmp_path / "a"))
     rows = {r.record_id: r for r in archives.read_archives(written).collect()}
-    assert {i: r.refers_to for i, r in rows.items()} == {1: 5, 3: 5, 7: 8} | dict.fromkeys([2, 4, 5, 6, 8])
+    assert {i: r.refers_to for i, r in rows.items()} == {1: 5, 3: 5, 7: 8} | dict.fromkeys([None, 2, 4, 5, 6, 8])
     for number, _, html in pages:
         payload = (html or "").encode()
         r = rows[number]
@@ -103,3 +104,24 @@ def test_neighbours_are_nearly_all_found(spark):
     assert hits >= 0.9 * len(rows)
     assert [found[50, rank].vec_id for rank in range(1, 6)] == [100, 101, 102, 103, 104]
     assert vector_search.nearest_neighbours(table.limit(0), table, 5).count() == 0
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_repeated_rows_count_once(spark, exact):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(60, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(0, vectors[0].tolist()), (7, vectors[7].tolist()), (0, vectors[9].tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest_neighbours(table, table.filter("vec_id IN (0, 20)"), 4, exact=exact).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def nearest(query):
+        # The first key stands on two vectors, either of which may count.
+        for first in (0, 9):
+            own = unit.copy()
+            own[0] = unit[first]
+            score = own @ own[query]
+            score[query] = -2
+            yield np.lexsort((np.arange(60), -score.round(12)))[:4].tolist()
+    for query in (0, 20):
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] in list(nearest(query))
