@@ -3,13 +3,15 @@
 A tree of elements is built first, with the end tags that HTML lets authors
 leave out and without what is never shown.  The tree is then rendered: blocks
 stand on lines of their own, paragraphs apart, list items behind their marks,
-and the cells of a table in aligned columns.
+and the cells of a table in aligned columns, also where one spans several.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from html import unescape
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +25,9 @@ MARKUP = re.compile(
 )
 SPACE = re.compile(r"[ \t\n\r\f]+")
 ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""", re.A)
-# Only attributes that hold one of these words can hide an element.
-MAY_HIDE = re.compile("hidden|style|display", re.I)
+# Only attributes that hold one of these words can hide an element, or show it inside a hidden one.
+MAY_HIDE = re.compile("hidden|style|display|visibility", re.I)
+SEEN = {"visible": True, "initial": True, "hidden": False, "collapse": False}
 DECLARED = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,6 +59,9 @@ ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select", "datalist"}),
     "td": (CELL, {"tr", "table"}), "th": (CELL, {"tr", "table"}), "tr": (ROW, {"table"}),
 } | {part: (ROW | {"thead", "tbody", "tfoot", "caption"}, {"table"}) for part in ("thead", "tbody", "tfoot")}
+# Attributes of these elements tell numbers and spans.
+COUNTED, WHOLE = CELL | {"ol", "li"}, re.compile(r"\s*([+-]?\d{1,9})", re.A)
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 P_BOUNDS = CELL | {"table", "caption", "button", "template"}
 # Table columns are filled up to this width; longer cells push the rest of their row.
 WIDEST = 40
@@ -66,26 +72,34 @@ def named(attributes: str) -> dict[str, str]:
     return {name.lower(): unescape(a or b or c) for name, a, b, c in reversed(ATTRIBUTE.findall(attributes))}
 
 
-def hides(attributes: str, drawn: bool = False) -> bool:
-    """Whether attributes keep an element from being shown; a display that is declared overrides `hidden`.
+def whole(values: dict[str, str], name: str, default: int) -> int:
+    """The whole number that an attribute starts with."""
+    match = WHOLE.match(values.get(name, ""))
+    return int(match[1]) if match else default
 
-    Elements of drawings may declare both properties as attributes too.
+
+def showing(attributes: str, seen: bool, drawn: bool = False) -> tuple[bool, bool]:
+    """Whether attributes let an element have a place at all, and whether the text in it is seen.
+
+    A display that is declared overrides `hidden`.  Visibility is that of the
+    element around, unless declared.  Elements of drawings may declare both
+    properties as attributes too.
     """
     if not MAY_HIDE.search(attributes):
-        return False
+        return True, seen
     values = named(attributes)
     style = {name: values[name].strip().lower() for name in ("display", "visibility") if drawn and name in values}
     style |= DECLARED.findall(values.get("style", "").lower())
-    return style.get("display", "none" if "hidden" in values else "") == "none" or style.get("visibility") == "hidden"
+    return style.get("display", "none" if "hidden" in values else "") != "none", SEEN.get(style.get("visibility", ""), seen)
 
 
 def tree(html: str) -> list:
-    """The elements of a page, each a tag and its children: texts and elements."""
-    root = ["html", []]
-    stack, open_tags, at = [(*root, "html")], {}, 0  # tag, children and the rules for them
+    """The elements of a page, each a tag, its children (texts and elements) and attributes that count."""
+    root = ["html", [], {}]
+    stack, open_tags, at = [("html", root[1], "html", True)], {}, 0  # tag, children, the rules for them and whether they are seen
 
     def close(depth: int) -> None:
-        for tag, _, _ in stack[depth:]:
+        for tag, *_ in stack[depth:]:
             open_tags[tag] -= 1
         del stack[depth:]
 
@@ -103,9 +117,9 @@ def tree(html: str) -> list:
     def write(text: str) -> None:
         if stack[-1][0] == "head" and SPACE.sub("", text):
             close(len(stack) - 1)
-        _, children, rules = stack[-1]
+        _, children, rules, seen = stack[-1]
         if rules in ("html", "label") or rules == "math" and SPACE.sub("", text):
-            children.append(text)
+            children.append(text if seen else " ")  # text that is not seen keeps its room
 
     while at < len(html):
         match = MARKUP.search(html, at)
@@ -138,19 +152,20 @@ def tree(html: str) -> list:
             close_nearest({"p"}, P_BOUNDS)
         if tag in ENDS:
             close_nearest(*ENDS[tag])
-        parent, siblings, around = stack[-1]
+        parent, siblings, around, seen = stack[-1]
         rules = tag if tag in ("svg", "math") else RULES.get((around, tag), around)
-        shown = tag not in HIDDEN and not hides(attributes, rules in ("svg", "label"))
+        placed, seen = showing(attributes, seen, rules in ("svg", "label"))
+        shown = placed and tag not in HIDDEN
         if around != "html":
             # A switch shows the first of its elements.
             shown = shown and tag not in UNDRAWN and not (parent == "switch" and siblings)
-        element = [tag if shown else "unshown", []]
+        element = [tag if shown else "unshown", [], named(attributes) if tag in COUNTED and attributes else {}]
         if attributes.endswith("/") and (around, rules) != ("html", "html"):
             siblings.append(element)
             continue
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*/?>?", re.I).search(html, at)
-            if shown:
+            if shown and seen:
                 element[1].append(unescape(html[at : end.start() if end else len(html)]))
             at = end.end() if end else len(html)
         if around == "svg" != rules or around == "math" and parent in PARTED or tag == "tspan" and named(attributes).keys() & {"x", "y"}:
@@ -158,7 +173,7 @@ def tree(html: str) -> list:
         elif shown or tag not in RAW:
             siblings.append(element)
         if tag not in VOID and tag not in RAW:
-            stack.append((tag, element[1] if shown else [], rules))
+            stack.append((tag, element[1] if shown else [], rules, seen))
             open_tags[tag] = open_tags.get(tag, 0) + 1
     return root
 
@@ -191,16 +206,52 @@ class Page:
         self.gap = max(self.gap, gap)
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Lines of a table whose cells are lists of lines."""
-    widths = [0] * max(map(len, rows), default=0)
+def placed_cells(rows: list[list | None]) -> list[list[tuple[int, int, list[str]]]]:
+    """Each row's cells with the columns where they start and end; columns in which no cell starts are left out."""
+    placed, taken = [], {}  # columns that cells from above still fill, and for how many rows
     for row in rows:
-        for column, cell in enumerate(row[:-1]):
-            widths[column] = max(widths[column], min(WIDEST, max(map(len, cell), default=0)))
-    return [
-        "  ".join((cell[i] if i < len(cell) else "").ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip()
-        for row in rows for i in range(max(map(len, row), default=0))
-    ]
+        if row is None:
+            taken = {}
+            continue
+        column, cells, fresh = 0, [], {}
+        for lines, across, down in row:
+            while column in taken:
+                column += 1
+            cells.append((column, column + across, lines))
+            if down > 1:
+                fresh |= dict.fromkeys(range(column, column + across), down)
+            column += across
+        taken = {column: left - 1 for column, left in (taken | fresh).items() if left > 1}
+        placed.append(cells)
+    starts = sorted({start for cells in placed for start, _, _ in cells})
+    return [[(bisect_left(starts, start), bisect_left(starts, end), lines) for start, end, lines in cells] for cells in placed]
+
+
+def aligned(rows: list[list | None]) -> list[str]:
+    """Lines of a table.
+
+    A cell is a list of lines with the numbers of columns and rows that it
+    spans.  None stands between groups of rows, over which no cell reaches.
+    """
+    table = placed_cells(rows)
+    widths = [0] * max((end for cells in table for _, end, _ in cells), default=0)
+
+    def room(start: int, end: int) -> int:
+        return sum(widths[start:end]) + 2 * (end - start - 1)
+
+    # The last cell of a row needs no room; cells over several columns use what the others leave them.
+    for start, end, lines in sorted((cell for cells in table for cell in cells[:-1]), key=lambda cell: cell[1] - cell[0]):
+        widths[end - 1] += max(0, min(WIDEST, max(map(len, lines), default=0)) - room(start, end))
+    found = []
+    for cells in table:
+        for i in range(max((len(lines) for _, _, lines in cells), default=0)):
+            parts = []
+            for (_, before, _), (start, end, lines) in pairwise([(0, 0, []), *cells]):
+                if start > before:
+                    parts.append(" " * room(before, start))
+                parts.append((lines[i] if i < len(lines) else "").ljust(room(start, end)))
+            found.append("  ".join(parts).rstrip())
+    return found
 
 
 def page_text(html: str) -> str:
@@ -212,7 +263,7 @@ def page_text(html: str) -> str:
         if isinstance(node, str):
             page.write(node)
             continue
-        tag, children = node
+        tag, children, given = node
         if tag == "unshown":
             continue
         gap = 1 if tag in APART and not (tag in ("ul", "ol") and len(lists) > (leaving or 0)) else 0
@@ -223,12 +274,15 @@ def page_text(html: str) -> str:
             if tag in BLOCKS:
                 page.end(gap)
             if tag in ("ul", "ol", "menu"):
-                lists.append(0 if tag == "ol" else None)
+                down = "reversed" in given
+                first = sum(child[0] == "li" for child in children if not isinstance(child, str)) if down else 1
+                lists.append([whole(given, "start", first), -1 if down else 1] if tag == "ol" else None)
             elif tag == "li":
                 page.depth += 1
-                if lists and lists[-1] is not None:
-                    lists[-1] += 1
-                page.mark = f"{lists[-1]}. " if lists and lists[-1] is not None else "- "
+                page.mark = "- "
+                if lists and lists[-1]:
+                    number = whole(given, "value", lists[-1][0])
+                    page.mark, lists[-1][0] = f"{number}. ", number + lists[-1][1]
             elif tag == "pre":
                 page.kept += 1
             elif tag == "table":
@@ -251,10 +305,14 @@ def page_text(html: str) -> str:
         elif tag == "pre":
             page.kept -= 1
         elif tag in CELL and tables:
-            if not tables[-1]:
+            if not tables[-1] or tables[-1][-1] is None:
                 tables[-1].append([])
-            tables[-1][-1].append(page.lines)
+            across, down = whole(given, "colspan", 1), whole(given, "rowspan", 1)
+            # No rows means all that are left in the group.
+            tables[-1][-1].append((page.lines, min(max(across, 1), MOST_COLUMNS), min(down, MOST_ROWS) if down > 0 else MOST_ROWS if down == 0 else 1))
             page = pages.pop()
+        elif tag in ("thead", "tbody", "tfoot") and tables:
+            tables[-1].append(None)
         elif tag == "table":
             for line in aligned(tables.pop()):
                 page.lines += [""] * (page.gap if page.lines else 0) + ["  " * page.depth + line]
@@ -268,7 +326,8 @@ def extract_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), h
     """The kept columns and `text`, the visible text of each page; empty for a null or empty page.
 
     Broken markup is read as browsers do: unknown end tags are ignored and
-    open elements end with the page.  A kept column `text` is replaced.
+    open elements end with the page.  Repeated rows stay repeated, an empty
+    table gives none, and a kept column `text` is replaced.
     """
 
     def compute(values: pa.Array) -> list[pa.Array]:

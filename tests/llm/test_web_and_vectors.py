@@ -27,6 +27,44 @@ def test_only_attributes_hide_elements():
     assert page_text.page_text(page) == "a b c d e f"
 
 
+def test_visible_parts_of_hidden_elements_are_shown():
+    pages = {
+        "<div style='visibility:hidden'>no<p>no<b style='visibility: visible'>yes <i>too</i></b> no</div>end": "yes too\n\nend",
+        "<p>a<b style=visibility:hidden>no</b>b": "a b",
+        "<div style=display:none>no<b style='visibility:visible; display:block'>no</b></div>end": "end",
+        "<svg visibility=hidden><text>no</text><text visibility=visible>yes</text></svg>": "yes",
+        "<ol><li>a<li style=visibility:collapse>no<li>c</ol>": "1. a\n3. c",
+    }
+    assert {html: page_text.page_text(html) for html in pages} == pages
+
+
+def test_lists_count_as_told():
+    pages = {
+        "<ol start=5><li>a<li>b<li value='9'>c<li>d</ol>": "5. a\n6. b\n9. c\n10. d",
+        "<ol reversed><li>a<li>b<ol start=x><li>c</ol><li>d</ol>": "3. a\n2. b\n  1. c\n1. d",
+        "<ol start=-1 reversed><li>a<li value>b</ol>": "-1. a\n-2. b",
+        f"<ol start={'9' * 5000}><li>a</ol>": "999999999. a",
+    }
+    assert {html: page_text.page_text(html) for html in pages} == pages
+
+
+def test_cells_over_several_columns_and_rows_keep_the_others_in_place():
+    rows = "<tr><th>Region<th colspan=2>Sales<th>Note<tr><td rowspan=2>North<td>1<td>22222<td>x<tr><td>3<td>4<td>y<tr><td>South<td>5<td>6<td>z"
+    assert page_text.page_text(f"<table>{rows}</table>").split("\n") == [
+        "Region  Sales     Note",
+        "North   1  22222  x",
+        "        3  4      y",
+        "South   5  6      z",
+    ]
+    pages = {
+        "<table><tr><td colspan=1000>a<td>b<tr><td>c<td>d</table>": "a    b\nc  d",
+        "<table><tbody><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d<td>e</table>": "a  b\n   c\nd  e",
+        "<table><tr><td colspan=2>a long heading<td>b<tr><td>c<td>d<td>e</table>": "a long heading  b\nc  d            e",
+        "<table><tr><td colspan=0 rowspan=-4>a<td colspan=many>b<tr><td>c<td>d</table>": "a  b\nc  d",
+    }
+    assert {html: page_text.page_text(html) for html in pages} == pages
+
+
 def test_heads_end_without_a_tag():
     head = "<html><head> <meta charset=utf-8><title>T</title><template><p>no</template><style>p{}</style>\n"
     for rest in ("<h1>Hello</h1><p>text", "Hello<p>text", "</head><p>Hello<p>text", "<body><p>Hello<p>text", "<b>Hello</b><p>text"):
@@ -52,6 +90,7 @@ def test_odd_pages_give_a_defined_text(spark):
     rows = spark.createDataFrame([(i, html, "t") for i, html in enumerate(pages)], "page_id long, html string, text string")
     found = {r.page_id: r.text for r in page_text.extract_text(rows, ("page_id", "text")).collect()}
     assert [found[i] for i in range(8)] == ["", "", "no markup < at > all", "", "deep", "x", "y", ""]
+    assert page_text.extract_text(rows.union(rows), ("page_id",)).count() == 16 and page_text.extract_text(rows.limit(0), ("page_id",)).count() == 0
 
 
 def test_archives_give_back_every_page(spark, tmp_path):
