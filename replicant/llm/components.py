@@ -18,8 +18,8 @@ def _least(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("links"))
 
 
-def _with_least(edges: DataFrame, least: DataFrame, total: int) -> DataFrame:
-    """Edges (a, b) with the smallest neighbour of a; those of busy nodes are dealt by b.
+def with_least(edges: DataFrame, least: DataFrame, total: int) -> DataFrame:
+    """Edges (a, b) with the `least` value of a; those of busy nodes, by their number of links, are dealt by b.
 
     The key that deals them may equal another node's number, which changes
     nothing, as the minimum already known comes first.
@@ -33,13 +33,13 @@ def _with_least(edges: DataFrame, least: DataFrame, total: int) -> DataFrame:
 def _large_star(edges: DataFrame, total: int) -> DataFrame:
     """Links each node's larger neighbours to its smallest neighbour, or itself."""
     both = edges.union(edges.select("b", "a")).toDF("a", "b")
-    return _with_least(both.filter("b > a"), _least(both), total).select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
+    return with_least(both.filter("b > a"), _least(both), total).select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
 
 
 def _small_star(edges: DataFrame, total: int) -> DataFrame:
     """Links each node and its smaller neighbours to the smallest of them."""
     least = _least(edges)
-    return _with_least(edges, least, total).select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a > b").union(least.select("a", "least"))
+    return with_least(edges, least, total).select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a > b").union(least.select("a", "least"))
 
 
 def components(edges: DataFrame, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replicant.llm.blocks import map_texts, one_batch
-from replicant.llm.components import components
+from replicant.llm.components import components, with_least
 from replicant.plans.scratch import scratch_dir
 
 SEED = 42
@@ -114,37 +114,37 @@ def bit_mask(mask: int) -> Column:
 
 
 def buckets_of(distinct: DataFrame, distance: int, folder: str) -> DataFrame:
-    """bucket, block, doc and bits: each fingerprint once for every bucket in which it may meet close ones.
+    """bucket, block and bits: each fingerprint once for every bucket in which it may meet close ones.
 
     Buckets are counted first, which shuffles one number per bucket and map
     task, so that large ones are split before their rows are brought together.
     """
     masks = block_masks(distance)
     shared = F.posexplode(F.array(*[F.col("bits").bitwiseAND(bit_mask(mask)) for mask in masks])).alias("block", "shared")
-    keyed = distinct.select("doc", "bits", shared).withColumn("bucket", F.xxhash64("block", "shared")).drop("shared")
+    keyed = distinct.select("bits", shared).withColumn("bucket", F.xxhash64("block", "shared")).drop("shared")
     keyed.groupBy("bucket").count().filter(F.col("count") > DEAL_ABOVE).select("bucket").write.parquet(folder)
     large = distinct.sparkSession.read.schema("bucket long").parquet(folder).withColumn("large", F.lit(True))
     finer = F.get(F.array(*[F.array(*map(bit_mask, finer_masks(block, distance))) for block in range(len(masks))]), "block")
     dealt = F.transform(finer, lambda mask: F.xxhash64("block", mask, F.col("bits").bitwiseAND(mask)))
     return keyed.join(large, "bucket", "left").select(
         F.explode(F.when(F.col("large"), dealt).otherwise(F.array("bucket"))).alias("bucket"),
-        F.when(F.col("large"), DEALT).otherwise(F.col("block")).alias("block"), "doc", "bits",
+        F.when(F.col("large"), DEALT).otherwise(F.col("block")).alias("block"), "bits",
     )
 
 
 def close_links(distinct: DataFrame, distance: int, folder: str) -> DataFrame:
-    """Links (a, b) that connect all documents whose fingerprints differ in at most `distance` bits.
+    """Links (a, b) that connect all fingerprints which differ in at most `distance` bits.
 
-    distinct has columns doc and bits, no fingerprint twice.  The names of
-    large buckets are kept in the given new folder.
+    distinct has a column bits, no fingerprint twice.  The names of large
+    buckets are kept in the given new folder.
     """
     buckets = buckets_of(distinct, distance, folder).repartition("bucket").sortWithinPartitions("bucket")
 
     def links(rows: pa.RecordBatch) -> pa.RecordBatch:
-        bucket, block, doc, bits = (column.to_numpy() for column in rows.columns)
+        bucket, block, bits = (column.to_numpy() for column in rows.columns)
         found = list(bucket_links(bucket, bits.view(np.uint64), block, distance))
         a, b = (np.concatenate([pair[i] for pair in found]) for i in (0, 1))
-        return pa.RecordBatch.from_arrays([pa.array(doc[a]), pa.array(doc[b])], names=["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(bits[a]), pa.array(bits[b])], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -181,8 +181,13 @@ def near_copy_groups(docs: DataFrame, shingle: int = 3, distance: int = 3, key:
     found = spark.read.parquet(f"{folder}/documents")
     found.groupBy("bits").agg(F.min(key).cast("long").alias("doc")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
-    linked_docs = components(close_links(distinct.filter("doc IS NOT NULL"), distance, f"{folder}/large"), f"{folder}/links")
-    distinct.join(linked_docs, F.col("doc") == F.col("node"), "left").select("bits", F.coalesce("component", "doc").alias("component")).write.parquet(f"{folder}/groups")
+    # Fingerprints are linked, not keys, as one key may stand on texts of several groups.
+    linked_bits = components(close_links(distinct.filter("doc IS NOT NULL"), distance, f"{folder}/large"), f"{folder}/links")
+    grouped = distinct.join(linked_bits, F.col("bits") == F.col("node"), "left").select(F.coalesce("component", "bits").alias("a"), F.col("bits").alias("b"), "doc")
+    grouped.write.parquet(f"{folder}/grouped")
+    grouped = spark.read.parquet(f"{folder}/grouped")
+    least = grouped.groupBy("a").agg(F.min("doc").alias("least"), F.count("*").alias("links"))
+    with_least(grouped, least, grouped.count()).select(F.col("b").alias("bits"), F.col("least").alias("component")).write.parquet(f"{folder}/groups")
     return found.join(spark.read.parquet(f"{folder}/groups"), "bits").select(key, *keep, "bits", "component")
 
 
