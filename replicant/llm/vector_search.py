@@ -30,6 +30,7 @@ LIST_SIZE = 128  # distinct vectors that a list should hold
 COPIES, NEAR = 4, 1.08
 # A query looks through at most PROBES lists, or this share of all lists if that is more, up to this ratio.
 PROBES, PROBED, FAR = 96, 1 / 16, 1.35
+WALK = 32  # centroids that a walk keeps in view, at least; with fewer it often ends beside the nearest one
 BLOCK = 2048  # vectors of one list that one task compares at a time
 
 
@@ -75,8 +76,8 @@ class CentroidGraph:
 
     def nearest(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """About the `width` nearest centroids of unit vectors and their distances, nearest first."""
-        found = [self._walk(vectors[at : at + 256].astype(np.float32), width) for at in range(0, len(vectors), 256)]
-        return tuple(np.concatenate(part) for part in zip(*found, strict=True))
+        found = [self._walk(vectors[at : at + 256].astype(np.float32), max(width, WALK)) for at in range(0, len(vectors), 256)]
+        return tuple(np.concatenate(part)[:, :width] for part in zip(*found, strict=True))
 
     def _walk(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         width = min(width, len(self.centroids))

@@ -164,3 +164,16 @@ def test_repeated_rows_count_once(spark, exact):
             yield np.lexsort((np.arange(60), -score.round(12)))[:4].tolist()
     for query in (0, 20):
         assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] in list(nearest(query))
+
+
+def test_near_vectors_share_a_list_among_thousands():
+    # Vectors lie in small groups, about one for each list.
+    rng = np.random.default_rng(11)
+    middles = rng.standard_normal((4096, 32))
+    vectors = vector_search.unit(np.repeat(middles, 8, axis=0) + 0.5 * rng.standard_normal((8 * 4096, 32)))
+    graph = vector_search.CentroidGraph(vector_search.balanced_centroids(vectors, 4096))
+    asked = vectors[::41]
+    lists, distances = graph.nearest(asked, vector_search.COPIES)
+    assert lists.shape == distances.shape == (len(asked), vector_search.COPIES)
+    nearest = np.argmax(asked.astype(np.float32) @ graph.centroids.T, axis=1)
+    assert np.mean(lists[:, 0] == nearest) > 0.95
