@@ -221,3 +221,25 @@ def test_units_follow_products_that_change_category_or_vanish(spark, tmp_path):
         totals = stock.category_moves(spark.readStream.schema(product).parquet(str(tmp_path / "products")), stock.read_moves(spark, str(tmp_path / "moves")))
         await_all(spark, [stock.start_totals(totals, str(tmp_path / "totals"), str(tmp_path / "state2"))])
         assert set(map(tuple, stock.read_totals(spark, str(tmp_path / "totals")).collect())) == want
+
+
+def test_stock_of_many_rows_is_remembered_in_few_blocks(spark, tmp_path):
+    from replicant.streaming import stock
+    from replicant.streaming.replicate import await_all
+    rows, exported = spark.range(20_000), [F.lit("r").alias("op"), F.lit(None).cast("int").alias("partition"), F.lit(-1).cast("long").alias("offset")]
+    # Half of the inventory rows name product 8, the others a product each.
+    items = rows.select(F.col("id").alias("inventory_id"), F.when(F.col("id") < 10_000, 8).otherwise(F.col("id")).alias("product_id"), F.lit(3).alias("quantity"), *exported)
+    products = rows.select(F.col("id").alias("product_id"), F.lit("a").alias("category"), *exported)
+    items.write.parquet(str(tmp_path / "items"))
+    products.write.parquet(str(tmp_path / "products"))
+
+    moving = stock.start_moves(spark.readStream.schema(items.schema).parquet(str(tmp_path / "items")), str(tmp_path / "moves"), str(tmp_path / "state1"))
+    await_all(spark, [moving])
+    moves = stock.read_moves(spark, str(tmp_path / "moves"))
+    totals = stock.category_moves(spark.readStream.schema(products.schema).parquet(str(tmp_path / "products")), moves)
+    adding = stock.start_totals(totals, str(tmp_path / "totals"), str(tmp_path / "state2"))
+    await_all(spark, [adding])
+    for query in (moving, adding):
+        assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] < 5_000
+    assert spark.read.parquet(str(tmp_path / "moves")).filter("product_id = 8").count() < 5_000
+    assert list(map(tuple, stock.read_totals(spark, str(tmp_path / "totals")).collect())) == [("a", 20_000, 60_000)]
