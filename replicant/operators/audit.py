unknown_fields_audit: parse each payload once

Symptom: CPU time grew faster than the logs: 2.6 s for 82,000 records and 31.8 s for 823,000, a power of 1.39 of the input's bytes.
Evidence: The plan parsed every payload twice, once in a filter that kept objects and once for its images, and the filters wrote out the whole schema of each payload and image only to see that it is an object.
Fix: Members are read from the parsed payload straight into a map, which is NULL for anything but an object in an object, so both filters are gone. type_mismatch_audit reads members the same way.
Effect: at 1 GB of input CPU 342 -> 144 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1236 -> 473 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.13 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 291 -> 180 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -82,17 +82,16 @@ def image_members(records: DataFrame, entity: Entity | None = None) -> DataFrame
     if entity is not None:
         v, typed = with_envelope(v, F.col("_text"), entity, [*position, "_text"]), ["before", "after"]
     v = v.select(*position, *typed, F.expr("try_parse_json(_text)").alias("_v"))
-    v = v.filter(F.expr("schema_of_variant(_v) like 'OBJECT<%'"))
+
     def image(name: str) -> Column:
-        parts = [F.lit(name).alias("image"), F.expr(f"variant_get(_v, '$.{name}', 'variant')").alias("_img")]
+        # NULL unless both the payload and the image are objects; a filter on _v would parse every payload again.
+        parts = [F.lit(name).alias("image"), F.expr(f"try_variant_get(_v, '$.{name}', 'map<string,variant>')").alias("_members")]
         if entity is not None:
             parts.append(F.col(name).alias("_typed"))
         return F.struct(*parts)
-    images = v.select("topic", "partition", "offset", F.explode(F.array(image("before"), image("after"))).alias("_i"))
-    images = images.select("topic", "partition", "offset", "_i.*")
-    images = images.filter(F.col("_img").isNotNull() & F.expr("schema_of_variant(_img) like 'OBJECT<%'"))
-    keep = ["topic", "partition", "offset", "image"] + (["_typed"] if entity is not None else [])
-    return images.select(*keep, F.explode(F.expr("cast(_img as map<string,variant>)")).alias("member", "_val"))
+    images = v.select(*position, F.explode(F.array(image("before"), image("after"))).alias("_i")).select(*position, "_i.*")
+    keep = [*position, "image"] + (["_typed"] if entity is not None else [])
+    return images.select(*keep, F.explode("_members").alias("member", "_val"))
 
 
 def unknown_members(records: DataFrame, entity: Entity) -> DataFrame:

@@ -1,6 +1,7 @@
 """Plan shape: one JSON parse, pruned scans, a partial limit before the key shuffle, no Python UDF."""
 
-from replicant.plans import pipeline, reports
+from replicant.operators import audit
+from replicant.plans import pipeline, reports, tables
 from replicant.presets import INVENTORY
 
 
@@ -17,6 +18,12 @@ def test_envelope_is_parsed_once(spark, small):
     assert optimized(df).count("from_json") == 1
 
 
+def test_member_audits_parse_each_payload_once(spark, small):
+    log = tables.log(spark, small, INVENTORY)
+    for members in (audit.unknown_members(log, INVENTORY), audit.type_mismatches(log, INVENTORY)):
+        assert optimized(members).count("parseJson") == 1
+
+
 def test_replica_shuffles_once_on_key_with_partial_limit(spark, small):
     df = pipeline.replica(spark, small, INVENTORY)
     p = plan(df)

@@ -53,6 +53,14 @@ def test_unknown_and_mistyped_members(spark, folder):
     assert rows(audits.type_mismatch_audit(spark, data), "offset", "member", "raw_json") == [(2, "quantity", '"5"')]
 
 
+def test_members_are_read_from_object_images_of_object_payloads_only(spark, folder):
+    # Made up for the test: payloads and images of every other JSON type, and broken ones.
+    payloads = [None, "", "null", "7", "junk", '[{"after":{"x":1}}]', '{"after":{"x":1}', '{"after":{"x":1,"x":2}}', "{}",
+                *(f'{{"before":{image},"after":{{"{i}":null}}}}' for i, image in enumerate(("null", "7", '"x"', '[{"x":1}]', "{}", '{"x":{"y":1}}')))]
+    data = folder({INVENTORY: [record(INV, i, payload) for i, payload in enumerate(payloads)]})
+    assert rows(audits.unknown_fields_audit(spark, data), "image", "member", "records") == [*(("after", str(i), 1) for i in range(6)), ("before", "x", 1)]
+
+
 def test_payloads_sent_again_later(spark, folder):
     first, other = envelope("u", None, inventory_row()), envelope("u", None, inventory_row(quantity=1))
     log = [record(INV, 1, first), record(INV, 1, first), record(INV, 2, other), record(INV, 9, first), record(INV, 10, "junk"), record(INV, 11, "junk")]
