op12_benchmark_passages: find shared passages without shuffling texts

Symptom: Over 0.51 GB of documents the query wrote 595 MB of shuffle and read it again, more than its input, and used 1.04 GB of disk.
Evidence: One stage wrote 576 MB of it: all texts were shuffled to meet the few that share a fingerprint with a test item, so that the words around it could be compared.
Fix: The words around a shared fingerprint are cut out while a text is first read. Only the items' fingerprint values are broadcast; their number depends on the test items, not on the documents.
Effect: at 0.6 GB of input CPU 378 -> 311 s, shuffle 0.71 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 0.65 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 169 -> 68 MB; at 6 GB of input CPU 2368 -> 2113 s, shuffle 7.09 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 17.37 -> 6.47 GB, longest task 52 -> 50 s, peak JVM execution memory of a task 135 -> 71 MB; with hot keys, at 0.6 GB of input CPU 202 -> 205 s, shuffle 0.22 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.21 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 102 -> 68 MB.

@@ -59,14 +59,11 @@ def with_fingerprints(rows: DataFrame, passage: int, group: int) -> DataFrame:
 
 
 def surroundings(rows: DataFrame, reach: int, group: int) -> DataFrame:
-    """A row per fingerprint: value, at, the words of its group, and up to `reach` words before (nearest first) and after it."""
-    def cut(found: Column) -> Column:
-        at = found["at"]
-        before = F.slice("words", F.greatest(at - reach, F.lit(0)) + 1, F.least(at, F.lit(reach)))
-        parts = {"before": F.reverse(before), "group": F.slice("words", at + 1, F.lit(group)), "after": F.slice("words", at + group + 1, F.lit(reach))}
-        return F.struct(found["value"].alias("value"), at.alias("at"), *[part.alias(name) for name, part in parts.items()])
-
-    return rows.withColumn("print", F.explode(F.transform("prints", cut))).drop("words", "prints").select("*", "print.*").drop("print")
+    """In place of `words` the words of the group that starts `at`, and up to `reach` words before (nearest first) and after it."""
+    at = F.col("at")
+    before = F.slice("words", F.greatest(at - reach, F.lit(0)) + 1, F.least(at, F.lit(reach)))
+    parts = {"before": F.reverse(before), "group": F.slice("words", at + 1, F.lit(group)), "after": F.slice("words", at + group + 1, F.lit(reach))}
+    return rows.withColumns(parts).drop("words")
 
 
 def agreeing(mine: str, theirs: str) -> Column:
@@ -82,22 +79,34 @@ def written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def matches(texts: DataFrame, prints: DataFrame, items: DataFrame, passage: int, group: int, folder: str) -> DataFrame:
-    """Passages that texts share with items: digest, the items' ids, start and stop (word numbers).
+def fingerprinted(items: DataFrame, passage: int, group: int, folder: str) -> DataFrame:
+    """A row per fingerprint of an item: ids, value, and the words of its group and around it."""
+    prints = written(with_fingerprints(items, passage, group), f"{folder}/items")
+    prints = prints.select("ids", "words", F.explode("prints").alias("print")).select("ids", "words", "print.*")
+    return written(surroundings(prints, passage - group, group).drop("at"), f"{folder}/asked")
+
+
+def compared(texts: DataFrame, asked: DataFrame, passage: int, group: int, path: str) -> DataFrame:
+    """A row per text, whose `value` is null, and one per fingerprint that it shares with items, with the words around it.
 
-    texts has columns digest, row and text, prints has digest, row and prints,
-    and items has words and ids.  Written tables have a known size, by which
-    Spark decides whether a side of a join goes to every task.
+    Only the former have the texts' columns other than digest.  Texts are read
+    once and stay where they are: the fingerprints of all items, of which there
+    are as many whatever the number of texts, go to every task.
     """
-    reach = passage - group
-    asked = written(surroundings(written(with_fingerprints(items, passage, group), f"{folder}/items"), reach, group).drop("at"), f"{folder}/asked")
-    hits = prints.select("digest", "row", F.explode("prints").alias("print")).select("digest", "row", "print.*")
-    hits = hits.join(asked.select("value").distinct(), "value", "left_semi")
-    hits = written(hits.groupBy("digest").agg(F.min("row").alias("row"), F.collect_set(F.struct("value", "at")).alias("prints")), f"{folder}/hits")
-    # Only texts with a hit are cut into words again, and of equal texts one.  As the number
-    # of hits grows with the texts, both are dealt by row, which spreads equal texts too.
-    hit = texts.join(hits.hint("shuffle_merge"), ["row", "digest"]).select("digest", words_of(F.col("text")).alias("words"), "prints")
-    both = surroundings(hit, reach, group).alias("text").join(asked.alias("item"), "value").filter("text.group = item.group")
+    # A null stands for the text itself.  explode() would first ask for the number of fingerprints, and find them anew for every word.
+    found = F.explode_outer(F.concat(F.array(F.lit(None)), "prints"))
+    rows = with_fingerprints(texts, passage, group).withColumn("print", found).drop("prints").select("*", "print.*").drop("print")
+    known = F.broadcast(asked.select("value").distinct().withColumn("known", F.lit(True)))
+    rows = rows.join(known, "value", "left").filter(F.col("known") | F.col("value").isNull()).drop("known")
+    own = {name: F.when(F.col("value").isNull(), F.col(name)) for name in texts.columns if name not in ("digest", "words")}
+    return written(surroundings(rows.withColumns(own), passage - group, group), path)
+
+
+def matches(rows: DataFrame, asked: DataFrame, passage: int, group: int) -> DataFrame:
+    """Passages that texts share with items: digest, the items' ids, start and stop (word numbers)."""
+    # Equal texts have equal fingerprints, of which one is enough.
+    hits = rows.filter(F.col("value").isNotNull()).select("digest", "value", "at", "before", "group", "after").distinct()
+    both = hits.alias("text").join(asked.alias("item"), "value").filter("text.group = item.group")
     before, after = agreeing("text.before", "item.before"), agreeing("text.after", "item.after")
     spans = both.select("digest", "ids", (F.col("at") - before).alias("start"), (F.col("at") + group + after).alias("stop"))
     return spans.filter(F.col("stop") - F.col("start") >= passage).distinct()
@@ -116,23 +125,23 @@ def contaminated(docs: DataFrame, items: DataFrame, keep: tuple[str, ...] = ("do
     folder = scratch_dir(docs.sparkSession, "contamination")
     results = ["n_words", "spans", "items"]
     kept = [F.col(f"`{name}`").alias(f"kept {name}") for name in keep if name not in results]
-    texts = docs.select(*kept, F.col(f"`{text}`").cast("string").alias("text")).withColumns(
-        {"digest": F.sha1(F.coalesce("text", F.lit(""))), "row": F.xxhash64(*[F.col(f"kept {name}") for name in keep if name not in results], F.lit(0))})
-    prints = with_fingerprints(texts.withColumn("words", words_of(F.col("text"))), PASSAGE, GROUP)
-    prints = written(prints.withColumn("n_words", F.size("words").cast("long")).drop("words", "text"), f"{folder}/documents")
+    texts = docs.select(*kept, F.col(f"`{text}`").cast("string").alias("text"))
+    texts = texts.withColumns({"digest": F.sha1(F.coalesce("text", F.lit(""))), "words": words_of(F.col("text"))}).drop("text")
 
     asked = items.select(F.col(f"`{item}`").cast("string").alias("id"), words_of(F.col(f"`{item_text}`")).alias("words")).filter(F.size("words") > 0)
     asked = written(asked.groupBy("words").agg(F.collect_set("id").alias("ids")), f"{folder}/benchmark")
-    found = [matches(texts, prints, asked.filter(F.size("words") >= PASSAGE), PASSAGE, GROUP, folder)]
+    prints = fingerprinted(asked.filter(F.size("words") >= PASSAGE), PASSAGE, GROUP, folder)
+    rows = compared(texts.withColumn("n_words", F.size("words").cast("long")), prints, PASSAGE, GROUP, f"{folder}/documents")
+    found = [matches(rows, prints, PASSAGE, GROUP)]
     # Shorter items are looked up as a whole, by as many lengths as they have.
     for row in asked.select(F.size("words").alias("length")).filter(F.col("length") < PASSAGE).distinct().collect():
-        whole = with_fingerprints(texts.select("digest", "row", words_of(F.col("text")).alias("words")), row.length, row.length).drop("words")
-        whole = written(whole, f"{folder}/{row.length}/documents")
-        found.append(matches(texts, whole, asked.filter(F.size("words") == row.length), row.length, row.length, f"{folder}/{row.length}"))
+        prints = fingerprinted(asked.filter(F.size("words") == row.length), row.length, row.length, f"{folder}/{row.length}")
+        whole = compared(texts.select("digest", "words"), prints, row.length, row.length, f"{folder}/{row.length}/documents")
+        found.append(matches(whole, prints, row.length, row.length))
     spans = reduce(DataFrame.unionByName, found).groupBy("digest").agg(F.collect_set(F.struct("start", "stop")).alias("spans"), F.collect_set("ids").alias("ids"))
     spans = spans.select("digest", F.array_sort("spans").alias("spans"), F.array_sort(F.array_distinct(F.flatten("ids"))).alias("items"))
     nothing = {"spans": "array<struct<start:int,stop:int>>", "items": "array<string>"}
-    return prints.drop("prints", "row").join(written(spans, f"{folder}/spans"), "digest", "left").select(
+    return rows.filter(F.col("value").isNull()).join(written(spans, f"{folder}/spans"), "digest", "left").select(
         *[F.col(f"kept {name}").alias(name) for name in keep if name not in results], "n_words",
         *[F.coalesce(name, F.array().cast(kind)).alias(name) for name, kind in nothing.items()])
 

@@ -63,6 +63,28 @@ def test_every_shared_passage_is_found(spark):
     assert contamination.contaminated(docs.limit(0), spark.createDataFrame(items, "item_id long, text string")).count() == 0
 
 
+def test_texts_are_read_once_and_not_shuffled(spark, small, monkeypatch):
+    plans, written = [], contamination.written
+
+    def noted(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return written(rows, path)
+    monkeypatch.setattr(contamination, "written", noted)
+    result = contamination.document_contamination(spark, small)
+    reading = [plan for plan in [*plans, result._jdf.queryExecution().executedPlan().toString()] if "/documents.parquet" in plan]
+    assert len(reading) == 1 and "SortMergeJoin" not in reading[0] and "BroadcastHashJoin" in reading[0]
+
+
+def test_null_and_repeated_ids_keep_their_rows(spark):
+    # Made up for the test.
+    passage = " ".join(f"w{i}" for i in range(10))
+    docs = spark.createDataFrame([(None, passage), (None, None), (1, passage), (1, passage), (1, "other"), (2, "")], "doc_id long, text string")
+    found = contamination.contaminated(docs, spark.createDataFrame([(5, passage), (5, passage)], "item_id long, text string")).collect()
+    whole = [(0, 10)]
+    want = [(None, 10, whole, ["5"]), (None, 0, [], []), (1, 10, whole, ["5"]), (1, 10, whole, ["5"]), (1, 1, [], []), (2, 0, [], [])]
+    assert sorted(((r.doc_id, r.n_words, [tuple(s) for s in r.spans], r["items"]) for r in found), key=str) == sorted(want, key=str)
+
+
 @pytest.mark.parametrize("size", ["small", "odd"])
 def test_given_documents(spark, request, size):
     folder = request.getfixturevalue(size)
